@@ -78,14 +78,16 @@ def station_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-STATION_ORDER = (F.col("data_publicacao").desc_nulls_last(), F.col("line_id").asc())
+def station_order() -> list[Column]:
+    """Survivor order of the register: newest publication, null dates last, then position."""
+    return [F.col("data_publicacao").desc_nulls_last(), F.col("line_id").asc()]
 
 
 def clean_stations(raw: DataFrame) -> DataFrame:
     """One row per clean tax id: the newest publication, null dates last, then smallest
     position. Carries ``line_id`` after the interim columns for lineage."""
     kept = station_rows(raw).where(F.col(REASON).isNull())
-    return latest_per_key(kept, ["cnpj"], STATION_ORDER).select(*STATIONS_COLUMNS, "line_id")
+    return latest_per_key(kept, ["cnpj"], station_order()).select(*STATIONS_COLUMNS, "line_id")
 
 
 # Distributor report ---------------------------------------------------------------
@@ -134,7 +136,11 @@ def clean_distributors(raw: DataFrame) -> DataFrame:
 # Tank snapshots -------------------------------------------------------------------
 
 TANK_KEY = ("cnpj", "cod_instalacao", "tag")
-TANK_ORDER = (F.col("data").desc(), F.col("line_id").desc())
+
+
+def tank_order() -> list[Column]:
+    """Survivor order of a tank: newest snapshot date, then the largest position."""
+    return [F.col("data").desc(), F.col("line_id").desc()]
 
 
 def tank_rows(raw: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def clean_tanks(raw: DataFrame) -> DataFrame:
     """Current tanks: per (cnpj, cod_instalacao, tag), nulls equal, the newest snapshot,
     ties to the largest position. A tank missing from the newest file keeps its older row."""
     kept = tank_rows(raw).where(F.col(REASON).isNull())
-    return latest_per_key(kept, TANK_KEY, TANK_ORDER).select(*TANKS_COLUMNS, "line_id")
+    return latest_per_key(kept, TANK_KEY, tank_order()).select(*TANKS_COLUMNS, "line_id")
 
 
 # Station-product export -----------------------------------------------------------

@@ -247,3 +247,159 @@ FROM (SELECT uf, count(*) AS total_postos FROM dim_postos WHERE uf IS NOT NULL G
 JOIN dim_populacao_uf pop ON c.uf = pop.uf
 ORDER BY c.total_postos DESC
 """)
+
+# Interim and model tables.
+CLEAN_STATIONS = _with("""
+SELECT codigo_isimp, autorizacao, data_publicacao, razao_social, cnpj, endereco, complemento,
+  bairro, cep, uf, municipio, municipio_norm, bandeira, data_vinculacao
+FROM postos
+""")
+
+CLEAN_DISTRIBUTORS = _with("""
+SELECT codigo_agente, codigo_isimp, cnpj, nome_reduzido, nome_reduzido_norm, razao_social, endereco,
+  bairro, cep, uf, municipio, municipio_norm, situacao, inicio_situacao, data_publicacao, tipo_ato,
+  tipo_autorizacao, numero_autorizacao
+FROM distribuidores
+""")
+
+CURRENT_TANKS = _with("""
+SELECT data, cnpj, nome_empresarial, uf, municipio, municipio_norm, cod_instalacao, segmento,
+  detalhe_instalacao, tag, tipo_unidade, grupo_produtos, tancagem_m3
+FROM tancagem
+""")
+
+CLEAN_STATION_PRODUCTS = _with("SELECT * FROM simp_postos")
+
+STATE_POPULATION = _with("SELECT uf, nome_estado, regiao, populacao_estimada FROM dim_populacao_uf")
+
+DIM_STATIONS = _with("SELECT * FROM dim_postos")
+
+DIM_DISTRIBUTORS = _with("SELECT * FROM dim_distribuidores")
+
+FACT_TANKS = _with("SELECT * FROM fct_tancagem_tanques")
+
+FACT_TANK_CAPACITY = _with("SELECT * FROM fct_tancagem_agregada")
+
+FACT_STATION_PRODUCTS = _with("SELECT * FROM fct_simp_postos")
+
+# Analytical queries.
+NETWORK_KPIS = _with("""
+SELECT t.total_postos, t.dist_ativas, t.capacidade_m3, t.postos_com_coord,
+  100.0 * t.postos_com_coord / nullif(t.total_postos, 0) AS pct_com_coord
+FROM (SELECT
+  (SELECT count(*) FROM dim_postos) AS total_postos,
+  (SELECT count(*) FROM dim_distribuidores WHERE is_ativa) AS dist_ativas,
+  (SELECT coalesce(sum(tancagem_total_m3), 0.0) FROM fct_tancagem_agregada WHERE is_distribuicao) AS capacidade_m3,
+  (SELECT count(latitude) FROM dim_postos) AS postos_com_coord) t
+""")
+
+TOP_BRANDS = _with("""
+SELECT coalesce(bandeira, 'Não informado') AS bandeira, total_postos
+FROM (SELECT bandeira, count(*) AS total_postos FROM dim_postos GROUP BY bandeira)
+ORDER BY total_postos DESC, bandeira ASC NULLS FIRST LIMIT 12
+""")
+
+_LOCATIONS = """
+SELECT codigo_isimp, uf, coalesce(razao_social, 'Não informado') AS razao_social,
+  coalesce(bandeira, 'Bandeira Branca') AS bandeira, municipio, latitude, longitude,
+  coalesce(status_pmqc, 'Não informado') AS status_pmqc,
+  coalesce(vinculacao_distribuidor, 'Não informado') AS distribuidor
+FROM dim_postos WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+STATION_LOCATIONS = _with(_LOCATIONS)
+
+# Map centre and coverage for the state SP without a supplier list.
+SP_CENTROID = _with(f"""
+SELECT coalesce(avg(latitude), -15.0) AS centro_lat, coalesce(avg(longitude), -51.0) AS centro_lon
+FROM ({_LOCATIONS}) WHERE uf = 'SP'
+""")
+
+SP_COVERAGE = _with(f"""
+SELECT 'SP' AS area, r.n AS postos_cadastrados, m.n AS postos_com_coord,
+  100.0 * m.n / nullif(r.n, 0) AS pct_com_coord
+FROM (SELECT count(*) AS n FROM dim_postos WHERE uf = 'SP' AND uf IN (SELECT uf FROM dim_populacao_uf)) r,
+     (SELECT count(*) AS n FROM ({_LOCATIONS}) WHERE uf = 'SP') m
+""")
+
+TOP_STORAGE_COMPANIES = _with("""
+SELECT nome_empresarial AS empresa, sum(tancagem_total_m3) AS capacidade_m3,
+  CAST(sum(qtd_tanques) AS BIGINT) AS qtd_tanques, max(uf) AS uf
+FROM fct_tancagem_agregada WHERE is_distribuicao
+GROUP BY nome_empresarial ORDER BY capacidade_m3 DESC, empresa ASC NULLS FIRST LIMIT 20
+""")
+
+CAPACITY_BY_SEGMENT = _with("""
+SELECT segmento, sum(tancagem_total_m3) AS capacidade_m3, CAST(sum(qtd_tanques) AS BIGINT) AS qtd_tanques
+FROM fct_tancagem_agregada GROUP BY segmento ORDER BY capacidade_m3 DESC
+""")
+
+CAPACITY_BY_PRODUCT = _with("""
+SELECT grupo_produtos AS produto, sum(tancagem_total_m3) AS capacidade_m3
+FROM fct_tancagem_agregada WHERE grupo_produtos IS NOT NULL AND grupo_produtos <> 'NAO INFORMADO'
+GROUP BY grupo_produtos ORDER BY capacidade_m3 DESC
+""")
+
+_MARKET = """
+SELECT g.nome_reduzido AS distribuidora, g.regiao,
+  CAST(coalesce(s.n, 0) AS BIGINT) AS postos_vinculados, g.cap AS capacidade_m3
+FROM (
+  SELECT d.nome_reduzido, d.regiao, max(d.nome_reduzido_norm) AS norm, coalesce(sum(c.cap), 0.0) AS cap
+  FROM dim_distribuidores d
+  LEFT JOIN (SELECT cnpj, sum(tancagem_total_m3) AS cap FROM fct_tancagem_agregada
+             WHERE is_distribuicao GROUP BY cnpj) c ON d.cnpj = c.cnpj
+  WHERE d.is_ativa GROUP BY d.nome_reduzido, d.regiao) g
+LEFT JOIN (SELECT vinculacao_distribuidor_norm AS norm, count(DISTINCT codigo_isimp) AS n
+           FROM dim_postos WHERE codigo_isimp IS NOT NULL GROUP BY 1) s ON g.norm = s.norm
+WHERE coalesce(s.n, 0) > 10
+"""
+
+MARKET_VS_CAPACITY = _with(_MARKET)
+
+MARKET_RANKING = _with(f"""
+SELECT * FROM ({_MARKET})
+ORDER BY postos_vinculados DESC, distribuidora ASC NULLS FIRST, regiao ASC NULLS FIRST LIMIT 15
+""")
+
+_BY_REGION = f"""
+SELECT regiao, CAST(sum(postos_vinculados) AS BIGINT) AS postos_vinculados
+FROM ({_MARKET}) WHERE regiao IS NOT NULL GROUP BY regiao
+"""
+
+MARKET_BY_REGION = _with(_BY_REGION)
+
+REGION_SHARE = _with(f"""
+SELECT regiao, postos_vinculados, 100.0 * postos_vinculados / nullif(sum(postos_vinculados) OVER (), 0) AS pct
+FROM ({_BY_REGION})
+""")
+
+DISTRIBUTOR_NAMES = _with("""
+SELECT DISTINCT vinculacao_distribuidor FROM dim_postos
+WHERE vinculacao_distribuidor IS NOT NULL AND vinculacao_distribuidor <> 'Não informado'
+ORDER BY 1
+""")
+
+PRODUCT_COVERAGE = _with("""
+SELECT produto, count(DISTINCT codigo_isimp) AS postos, sum(tancagem_m3) AS tancagem_total_m3,
+  sum(qtde_bico) AS total_bicos
+FROM fct_simp_postos WHERE produto IS NOT NULL GROUP BY produto
+ORDER BY postos DESC, produto LIMIT 16
+""")
+
+SEGMENT_SHARE = _with("""
+SELECT segmento, capacidade_m3, 100.0 * capacidade_m3 / nullif(sum(capacidade_m3) OVER (), 0) AS pct
+FROM (SELECT segmento, sum(tancagem_total_m3) AS capacidade_m3 FROM fct_tancagem_agregada GROUP BY segmento)
+""")
+
+PRODUCT_SHARE = _with("""
+SELECT produto, capacidade_m3, 100.0 * capacidade_m3 / nullif(sum(capacidade_m3) OVER (), 0) AS pct
+FROM (SELECT grupo_produtos AS produto, sum(tancagem_total_m3) AS capacidade_m3 FROM fct_tancagem_agregada
+      WHERE grupo_produtos IS NOT NULL AND grupo_produtos <> 'NAO INFORMADO' GROUP BY grupo_produtos)
+""")
+
+STORAGE_RANKING_LABELS = _with("""
+SELECT nome_empresarial AS empresa, printf('%.1f', sum(tancagem_total_m3) / 1000.0) || ' mil m³' AS capacidade_label,
+  replace(format('{:,}', CAST(sum(qtd_tanques) AS BIGINT)), ',', '.') AS tanques_label
+FROM fct_tancagem_agregada WHERE is_distribuicao
+GROUP BY nome_empresarial ORDER BY sum(tancagem_total_m3) DESC, empresa ASC NULLS FIRST LIMIT 20
+""")
