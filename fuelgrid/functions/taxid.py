@@ -24,7 +24,7 @@ def _digits(raw: Column) -> Column:
 
 def _scientific(raw: Column) -> Column:
     """True for text like 4.354429e+13, whose lost digits cannot be recovered."""
-    return raw.rlike("[eE]") & raw.rlike("[0-9]")
+    return raw.rlike("^(?=.*[eE])(?=.*[0-9])")
 
 
 def clean_tax_id(c: Column, compat: bool = False) -> Column:
@@ -36,16 +36,11 @@ def clean_tax_id(c: Column, compat: bool = False) -> Column:
     """
     raw = null_tokens_to_null(c)
     digits = _digits(raw)
-    padded = F.lpad(digits, 14, "0")
-    out = F.when(raw.isNull(), F.lit(None))
+    fits = F.length(digits).between(1, 14)
     if not compat:
-        out = out.when(_scientific(raw), F.lit(None))
-    return (
-        out.when(digits == "", F.lit(None))
-        .when(F.length(digits) > 14, F.lit(None))
-        .when(padded == F.repeat(F.substring(padded, 1, 1), 14), F.lit(None))
-        .otherwise(padded)
-    )
+        fits = fits & ~_scientific(raw)
+    padded = F.when(fits, F.lpad(digits, 14, "0"))
+    return F.when(~padded.rlike(r"^([0-9])\1{13}$"), padded)
 
 
 def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
@@ -107,7 +102,7 @@ def tax_id_outcome(c: Column) -> Column:
         .when(_scientific(raw), F.lit("scientific"))
         .when(digits == "", F.lit("no_digits"))
         .when(F.length(digits) > 14, F.lit("too_long"))
-        .when(padded == F.repeat(F.substring(padded, 1, 1), 14), F.lit("one_digit"))
+        .when(padded.rlike(r"^([0-9])\1{13}$"), F.lit("one_digit"))
         .when(~tax_id_check_digits_ok(padded), F.lit("bad_check"))
         .otherwise(F.lit("valid"))
     )

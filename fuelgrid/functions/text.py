@@ -33,10 +33,14 @@ NULL_TOKENS = (
     "null",
 )
 
-# Unicode white space, as Python's str.strip() sees it: Java's Unicode \s plus the
-# four ASCII information separators.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode white space, as Python's str.strip() sees it: ASCII white space and the
+# information separators, next line, no-break space, Ogham space, the U+2000-U+200A
+# spaces, line and paragraph separators, narrow no-break, medium math and ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # One-to-one transliteration of Latin letters to ASCII, in code-point order
 # (Latin-1 Supplement, then Latin Extended-A). The two strings align character by
@@ -76,14 +80,21 @@ _MULTI = (
 assert len(_FOLD_FROM) == len(_FOLD_TO)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = "array(" + ", ".join(_sql_text(t) for t in NULL_TOKENS) + ")"
+
+
 def null_tokens_to_null(c: Column) -> Column:
     """Null when the text is one of the missing-value tokens, else the text unchanged."""
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(~F.array_contains(F.expr(_TOKENS_SQL), c), c)
 
 
 def trim_ws(c: Column) -> Column:
     """Removes leading and trailing Unicode white space (including no-break space)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def upper_trim(c: Column) -> Column:
@@ -95,8 +106,8 @@ def transliterate(c: Column) -> Column:
     """Maps accented Latin letters to ASCII and drops combining marks; other text passes."""
     out = F.translate(c, _FOLD_FROM, _FOLD_TO)
     for src, dst in _MULTI:
-        out = F.regexp_replace(out, src, dst)
-    return F.regexp_replace(out, r"\p{M}", "")
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return F.regexp_replace(out, r"\p{M}+", "")
 
 
 def fold_text(c: Column) -> Column:

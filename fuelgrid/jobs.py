@@ -10,7 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelgrid.plans import analytics, extract, model
+import logging
+
+from fuelgrid.plans import (
+    analytics,
+    entities,
+    estimates,
+    extract,
+    geo,
+    history,
+    model,
+    network,
+    quality,
+    taxids,
+)
+from fuelgrid.plans import warehouse as wh
 from fuelgrid.plans.warehouse import Interim, Model, Raw
 from fuelgrid.schemas import (
     DIM_STATIONS_COLUMNS,
@@ -21,6 +35,8 @@ from fuelgrid.schemas import (
 from fuelgrid.sources.registry import read_raw
 from fuelgrid.sources.store import store_for_source
 
+log = logging.getLogger(__name__)
+
 # Parameters of the map selection used by the scheduled coverage and centre jobs.
 DEFAULT_MAP_STATE = "SP"
 
@@ -181,3 +197,187 @@ def region_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_report_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.format_report_columns(top_storage_companies(spark, source_dir))
+
+
+# Warehouse runs -------------------------------------------------------------------
+
+def run_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans all five sources into the interim layer; one row count per table."""
+    written = wh.run_extract(Raw.read(spark, source_dir), store_for_source(spark, source_dir))
+    return wh.row_counts(spark, written)
+
+
+def run_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the model tables from the interim layer written by ``run_extract``.
+
+    Runs the extract first when the interim layer of this source is not there yet.
+    """
+    store = store_for_source(spark, source_dir)
+    try:
+        interim = wh.interim_from_store(store)
+        interim.postos.schema
+    except Exception:
+        wh.run_extract(Raw.read(spark, source_dir), store)
+        interim = wh.interim_from_store(store)
+    return wh.row_counts(spark, wh.run_transform(interim, store))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole raw-to-model job; one row count per model table."""
+    written = wh.build_warehouse(Raw.read(spark, source_dir), store_for_source(spark, source_dir))
+    return wh.row_counts(spark, written)
+
+
+# Quality --------------------------------------------------------------------------
+
+def reject_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lists every dropped raw row with its rule and writes the quarantine tables."""
+    raw = Raw.read(spark, source_dir)
+    store = store_for_source(spark, source_dir)
+    rejects = store.write(quality.reject_rows(raw), "quarantine", "reject_rows")
+    for source, rows in quality.quarantine_tables(raw, rejects).items():
+        store.write(rows, "quarantine", source)
+    return rejects
+
+
+def audit_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_rejects(Raw.read(spark, source_dir))
+
+
+def audit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_duplicates(Raw.read(spark, source_dir))
+
+
+def audit_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    interim = Interim.from_raw(Raw.read(spark, source_dir))
+    dim = model.build_dim_stations(interim.postos, interim.simp_postos)
+    return quality.audit_completeness(interim.simp_postos, dim)
+
+
+def audit_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    quality.warn_state_count(m.dim_populacao_uf)
+    return quality.audit_control_totals(m)
+
+
+def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_columns(_model(spark, source_dir).tables())
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_model(spark, source_dir).tables())
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_model(spark, source_dir).tables())
+
+
+def station_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = extract.clean_station_products(read_raw(spark, source_dir, "station_products"))
+    return quality.station_attribute_conflicts(products)
+
+
+# Tax ids --------------------------------------------------------------------------
+
+def validate_tax_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return taxids.validate_tax_ids(Raw.read(spark, source_dir))
+
+
+def format_tax_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return taxids.format_tax_ids(Raw.read(spark, source_dir))
+
+
+def tax_id_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return taxids.tax_id_quality_profile(Raw.read(spark, source_dir))
+
+
+# Network by state and city --------------------------------------------------------
+
+def ethanol_capacity_by_brand_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.ethanol_capacity_by_brand_state(m.dim_postos, m.fct_simp_postos)
+
+
+def brand_presence_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.brand_presence_by_state(_model(spark, source_dir).dim_postos)
+
+
+def product_availability_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.product_availability_by_state(m.dim_postos, m.fct_simp_postos)
+
+
+def stations_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.stations_by_municipality(_model(spark, source_dir).dim_postos)
+
+
+def capacity_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.capacity_by_state(_model(spark, source_dir).fct_tancagem_tanques)
+
+
+def storage_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return network.storage_per_capita(network.capacity_by_state(m.fct_tancagem_tanques), m.dim_populacao_uf)
+
+
+def company_group_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.company_group_capacity(_model(spark, source_dir).fct_tancagem_tanques)
+
+
+# Snapshot history -----------------------------------------------------------------
+
+def tank_capacity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.tank_capacity_history(read_raw(spark, source_dir, "tank_snapshots"))
+
+
+def tank_changes_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.tank_changes_monthly(read_raw(spark, source_dir, "tank_snapshots"))
+
+
+def snapshot_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.snapshot_file_profile(read_raw(spark, source_dir, "tank_snapshots"))
+
+
+def distributor_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    dist = extract.clean_distributors(read_raw(spark, source_dir, "distributor_registry"))
+    return history.distributor_status_history(dist)
+
+
+# Positions and entities -----------------------------------------------------------
+
+def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.nearest_station(_model(spark, source_dir).dim_postos)
+
+
+def station_coordinate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.station_coordinate_outliers(_model(spark, source_dir).dim_postos)
+
+
+def impute_station_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.impute_station_coordinates(_model(spark, source_dir).dim_postos)
+
+
+def station_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return entities.station_entity_clusters(Raw.read(spark, source_dir))
+
+
+def brand_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return entities.brand_match_report(m.dim_postos, m.dim_distribuidores)
+
+
+def brand_fuzzy_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    report = entities.brand_match_report(m.dim_postos, m.dim_distribuidores)
+    return entities.brand_fuzzy_match(report, m.dim_distribuidores)
+
+
+# Estimates ------------------------------------------------------------------------
+
+def approx_distinct_stations_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = extract.clean_station_products(read_raw(spark, source_dir, "station_products"))
+    return estimates.approx_distinct_stations_per_product(products)
+
+
+def approx_capacity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_capacity_quantiles(_model(spark, source_dir).fct_tancagem_tanques)

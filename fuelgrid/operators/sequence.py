@@ -1,0 +1,94 @@
+"""Next value within an ordered key, without sending a whole key to one task.
+
+A plain ``lead()`` window puts every row of a key into one task. Here the rows are first
+range-partitioned on (key, order), so a key that holds a large share of the table is cut
+into consecutive chunks on several partitions. Each chunk computes ``lead`` locally; only
+the last row of each chunk then looks up the first value of the next chunk of the same
+key, in a table with one row per chunk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_CHUNK = "__chunk"
+_LAST = "__last"
+_HEAD = "__head"
+
+
+def next_within_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``out``: ``value`` of the next row of the same key under ascending ``order``
+    (null after the last row). ``order`` must be a total order within each key, and key
+    columns must be non-null."""
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    w = Window.partitionBy(_CHUNK, *keys).orderBy(*order)
+    local = ranged.withColumns(
+        {out: F.lead(value).over(w), _LAST: F.lead(F.lit(True)).over(w).isNull()}
+    )
+    heads = (
+        ranged.groupBy(_CHUNK, *keys)
+        .agg(F.min(F.struct(*order, F.col(value).alias("__v"))).getField("__v").alias(_HEAD))
+        .withColumn(_CHUNK, F.col(_CHUNK) - 1)
+    )
+    inner = local.where(~F.col(_LAST)).drop(_LAST)
+    last = (
+        local.where(F.col(_LAST))
+        .drop(_LAST, out)
+        .join(heads, [_CHUNK, *keys], "left")
+        .withColumnRenamed(_HEAD, out)
+    )
+    cols = [*df.columns, out]
+    return inner.select(*cols).unionByName(last.select(*cols))
+
+
+def rank_within_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its key under ``order``,
+    and ``<out>_n``: the key's row count. Ties take consecutive positions.
+
+    Rows are range-partitioned on (key, order); positions are local positions plus the
+    row counts of the key's earlier chunks, from a table with one row per chunk.
+    """
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    w = Window.partitionBy(_CHUNK, *keys).orderBy(*order)
+    local = ranged.withColumn(out, F.row_number().over(w))
+    chunks = ranged.groupBy(_CHUNK, *keys).agg(F.count("*").alias("__c"))
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = chunks.select(
+        _CHUNK,
+        *keys,
+        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__c").over(whole).alias(f"{out}_n"),
+    )
+    joined = local.join(offsets, [_CHUNK, *keys])
+    return joined.withColumn(out, F.col(out) + F.col("__offset")).select(*df.columns, out, f"{out}_n")
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Exact median of ``value`` per key (mean of the two middle values for even counts),
+    one row per key with a non-null value. No key is gathered whole into one task."""
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ranked = rank_within_key(rows, keys, [value], "__r", partitions)
+    n = F.col("__r_n")
+    middle = (F.col("__r") == F.floor((n + 1) / 2)) | (F.col("__r") == F.ceil((n + 1) / 2))
+    return ranked.where(middle).groupBy(*keys).agg(F.avg(value).alias(out))

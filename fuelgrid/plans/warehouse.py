@@ -9,7 +9,7 @@ any point ends with the same tables as an uninterrupted run.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,68 +21,94 @@ from fuelgrid.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Raw:
-    """The five raw exports."""
+    """The five raw exports, each read on first use."""
+
+    NAMES = (
+        "station_registry",
+        "station_products",
+        "distributor_registry",
+        "tank_snapshots",
+        "population_report",
+    )
 
-    station_registry: DataFrame
-    station_products: DataFrame
-    distributor_registry: DataFrame
-    tank_snapshots: DataFrame
-    population_report: DataFrame
+    def __init__(self, tables: dict[str, DataFrame] | None = None, spark=None, source_dir=None):
+        self._tables = dict(tables or {})
+        self._spark, self._source_dir = spark, source_dir
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> Raw:
-        return cls(*(read_raw(spark, source_dir, name) for name in cls.__dataclass_fields__))
+        return cls(spark=spark, source_dir=source_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in Raw.NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_raw(self._spark, self._source_dir, name)
+        return self._tables[name]
 
 
-@dataclass(frozen=True)
 class Interim:
-    """Cleaned sources, under their interim table names."""
+    """Cleaned sources under their interim table names, built (or read) on first use."""
+
+    NAMES = ("postos", "distribuidores", "tancagem", "simp_postos", "populacao")
 
-    postos: DataFrame
-    distribuidores: DataFrame
-    tancagem: DataFrame
-    simp_postos: DataFrame
-    populacao: DataFrame
+    def __init__(self, raw: Raw | None = None, store: TableStore | None = None):
+        self._raw, self._store = raw, store
 
     @classmethod
     def from_raw(cls, raw: Raw) -> Interim:
-        return cls(
-            postos=extract.clean_stations(raw.station_registry),
-            distribuidores=extract.clean_distributors(raw.distributor_registry),
-            tancagem=extract.clean_tanks(raw.tank_snapshots),
-            simp_postos=extract.clean_station_products(raw.station_products),
-            populacao=extract.clean_population(raw.population_report),
+        return cls(raw=raw)
+
+    def _get(self, name: str, build) -> DataFrame:
+        return self._store.read("interim", name) if self._store else build()
+
+    @cached_property
+    def postos(self) -> DataFrame:
+        return self._get("postos", lambda: extract.clean_stations(self._raw.station_registry))
+
+    @cached_property
+    def distribuidores(self) -> DataFrame:
+        return self._get(
+            "distribuidores", lambda: extract.clean_distributors(self._raw.distributor_registry)
         )
 
+    @cached_property
+    def tancagem(self) -> DataFrame:
+        return self._get("tancagem", lambda: extract.clean_tanks(self._raw.tank_snapshots))
+
+    @cached_property
+    def simp_postos(self) -> DataFrame:
+        return self._get(
+            "simp_postos", lambda: extract.clean_station_products(self._raw.station_products)
+        )
+
+    @cached_property
+    def populacao(self) -> DataFrame:
+        return self._get("populacao", lambda: extract.clean_population(self._raw.population_report))
+
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in self.__dataclass_fields__}
+        return {name: getattr(self, name) for name in self.NAMES}
 
 
-@dataclass(frozen=True)
 class Model:
-    """The six model tables."""
+    """The six model tables, built from the interim tables (or read) on first use."""
+
+    NAMES = (
+        "dim_populacao_uf",
+        "dim_distribuidores",
+        "dim_postos",
+        "fct_tancagem_tanques",
+        "fct_tancagem_agregada",
+        "fct_simp_postos",
+    )
 
-    dim_populacao_uf: DataFrame
-    dim_distribuidores: DataFrame
-    dim_postos: DataFrame
-    fct_tancagem_tanques: DataFrame
-    fct_tancagem_agregada: DataFrame
-    fct_simp_postos: DataFrame
+    def __init__(self, interim: Interim | None = None, store: TableStore | None = None):
+        self._interim, self._store = interim, store
 
     @classmethod
     def from_interim(cls, interim: Interim) -> Model:
-        dim_postos = model.build_dim_stations(interim.postos, interim.simp_postos)
-        tanks = model.build_fact_tanks(interim.tancagem)
-        return cls(
-            dim_populacao_uf=interim.populacao,
-            dim_distribuidores=model.build_dim_distributors(interim.distribuidores),
-            dim_postos=dim_postos,
-            fct_tancagem_tanques=tanks,
-            fct_tancagem_agregada=model.build_fact_tank_capacity(tanks),
-            fct_simp_postos=model.build_fact_station_products(interim.simp_postos, dim_postos),
-        )
+        return cls(interim=interim)
 
     @classmethod
     def from_raw(cls, raw: Raw) -> Model:
@@ -92,8 +118,45 @@ class Model:
     def read(cls, spark: SparkSession, source_dir: str) -> Model:
         return cls.from_raw(Raw.read(spark, source_dir))
 
+    def _get(self, name: str, build) -> DataFrame:
+        return self._store.read("model", name) if self._store else build()
+
+    @cached_property
+    def dim_populacao_uf(self) -> DataFrame:
+        return self._get("dim_populacao_uf", lambda: self._interim.populacao)
+
+    @cached_property
+    def dim_distribuidores(self) -> DataFrame:
+        return self._get(
+            "dim_distribuidores", lambda: model.build_dim_distributors(self._interim.distribuidores)
+        )
+
+    @cached_property
+    def dim_postos(self) -> DataFrame:
+        return self._get(
+            "dim_postos",
+            lambda: model.build_dim_stations(self._interim.postos, self._interim.simp_postos),
+        )
+
+    @cached_property
+    def fct_tancagem_tanques(self) -> DataFrame:
+        return self._get("fct_tancagem_tanques", lambda: model.build_fact_tanks(self._interim.tancagem))
+
+    @cached_property
+    def fct_tancagem_agregada(self) -> DataFrame:
+        return self._get(
+            "fct_tancagem_agregada", lambda: model.build_fact_tank_capacity(self.fct_tancagem_tanques)
+        )
+
+    @cached_property
+    def fct_simp_postos(self) -> DataFrame:
+        return self._get(
+            "fct_simp_postos",
+            lambda: model.build_fact_station_products(self._interim.simp_postos, self.dim_postos),
+        )
+
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in self.__dataclass_fields__}
+        return {name: getattr(self, name) for name in self.NAMES}
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -118,7 +181,7 @@ def require_rows(df: DataFrame, name: str) -> None:
 
 def run_extract(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
     """Cleans the five sources into the interim layer; returns the written tables."""
-    for name in Raw.__dataclass_fields__:
+    for name in Raw.NAMES:
         require_rows(getattr(raw, name), name)
     written = {}
     for name, df in Interim.from_raw(raw).tables().items():
@@ -128,7 +191,7 @@ def run_extract(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
 
 
 def interim_from_store(store: TableStore) -> Interim:
-    return Interim(**{name: store.read("interim", name) for name in Interim.__dataclass_fields__})
+    return Interim(store=store)
 
 
 def run_transform(interim: Interim, store: TableStore) -> dict[str, DataFrame]:
@@ -152,7 +215,7 @@ def run_transform(interim: Interim, store: TableStore) -> dict[str, DataFrame]:
 
 
 def model_from_store(store: TableStore) -> Model:
-    return Model(**{name: store.read("model", name) for name in Model.__dataclass_fields__})
+    return Model(store=store)
 
 
 def build_warehouse(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
@@ -161,4 +224,4 @@ def build_warehouse(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
     interim = interim_from_store(store)
     written = {"dim_populacao_uf": store.write(interim.populacao, "model", "dim_populacao_uf")}
     written.update(run_transform(interim, store))
-    return {name: written[name] for name in Model.__dataclass_fields__}
+    return {name: written[name] for name in Model.NAMES}
