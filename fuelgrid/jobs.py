@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import logging
+import uuid
 
 from fuelgrid.plans import (
     analytics,
@@ -19,11 +20,14 @@ from fuelgrid.plans import (
     extract,
     geo,
     history,
+    merges,
     model,
     network,
+    publish,
     quality,
     taxids,
 )
+from fuelgrid.streaming import tanks as tank_streams
 from fuelgrid.plans import warehouse as wh
 from fuelgrid.plans.warehouse import Interim, Model, Raw
 from fuelgrid.schemas import (
@@ -381,3 +385,43 @@ def approx_distinct_stations_per_product(spark: SparkSession, source_dir: str) -
 
 def approx_capacity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.approx_capacity_quantiles(_model(spark, source_dir).fct_tancagem_tanques)
+
+
+# Incremental and streaming loads --------------------------------------------------
+
+def _fresh_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A new folder for one complete incremental run (its own ledger and checkpoint)."""
+    return f"{store_for_source(spark, source_dir).root}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def merge_station_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upserts the register in line_id batches; ends equal to the extracted stations."""
+    root = _fresh_root(spark, source_dir, "stations")
+    raw = read_raw(spark, source_dir, "station_registry")
+    return merges.merge_station_batches(spark, raw, root).select(*STATIONS_COLUMNS)
+
+
+def merge_tank_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upserts the snapshot files one at a time; ends equal to the current-tank table."""
+    root = _fresh_root(spark, source_dir, "tanks")
+    raw = read_raw(spark, source_dir, "tank_snapshots")
+    return merges.merge_tank_files(spark, raw, root).select(*TANKS_COLUMNS)
+
+
+def stream_current_tanks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the snapshot rows of the landing folder into the current-tank table."""
+    root = _fresh_root(spark, source_dir, "stream-current")
+    out = tank_streams.stream_current_tanks(spark, source_dir, root, glob="tank_snapshots.parquet")
+    return out.select(*TANKS_COLUMNS)
+
+
+def stream_monthly_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the snapshot rows into monthly tank counts and capacity per segment."""
+    root = _fresh_root(spark, source_dir, "stream-monthly")
+    return tank_streams.stream_monthly_capacity(spark, source_dir, root, glob="tank_snapshots.parquet")
+
+
+def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks the model and publishes the six serving tables only if all checks pass."""
+    store = store_for_source(spark, source_dir)
+    return publish.publish_tables(spark, _model(spark, source_dir).tables(), store)
