@@ -80,16 +80,13 @@ _MULTI = (
 assert len(_FOLD_FROM) == len(_FOLD_TO)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-_TOKENS_SQL = "array(" + ", ".join(_sql_text(t) for t in NULL_TOKENS) + ")"
-
-
 def null_tokens_to_null(c: Column) -> Column:
-    """Null when the text is one of the missing-value tokens, else the text unchanged."""
-    return F.when(~F.array_contains(F.expr(_TOKENS_SQL), c), c)
+    """Null when the text is one of the missing-value tokens, else the text unchanged.
+
+    ``isin`` over this many literals becomes a hash-set lookup with small generated
+    code; a literal array would be scanned per row and bloat every projection using it.
+    """
+    return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def trim_ws(c: Column) -> Column:

@@ -49,6 +49,17 @@ def _bad_state(uf: Column) -> Column:
     return uf.isNotNull() & ~uf.isin(*STATE_CODES)
 
 
+def _id_state_reason() -> Column:
+    """invalid_cnpj, else invalid_uf, else null, over already cleaned columns.
+
+    The reason is built from the output columns in a second projection; building it from
+    the cleaning expressions would evaluate each of them twice per row.
+    """
+    return F.when(F.col("cnpj").isNull(), F.lit("invalid_cnpj")).when(
+        _bad_state(F.col("uf")), F.lit("invalid_uf")
+    )
+
+
 # Station register -----------------------------------------------------------------
 
 def station_rows(raw: DataFrame) -> DataFrame:
@@ -72,10 +83,7 @@ def station_rows(raw: DataFrame) -> DataFrame:
         fold_text(municipio).alias("municipio_norm"),
         _t("bandeira").alias("bandeira"),
         parse_date_dmy(F.col("datavinculacao")).alias("data_vinculacao"),
-        F.when(cnpj.isNull(), F.lit("invalid_cnpj"))
-        .when(_bad_state(uf), F.lit("invalid_uf"))
-        .alias(REASON),
-    )
+    ).withColumn(REASON, _id_state_reason())
 
 
 def station_order() -> list[Column]:
@@ -117,10 +125,7 @@ def distributor_rows(raw: DataFrame) -> DataFrame:
         _t("tipo_autorizacao").alias("tipo_autorizacao"),
         _t("numero_autorizacao").alias("numero_autorizacao"),
         "line_id",
-        F.when(cnpj.isNull(), F.lit("invalid_cnpj"))
-        .when(_bad_state(uf), F.lit("invalid_uf"))
-        .alias(REASON),
-    )
+    ).withColumn(REASON, _id_state_reason())
 
 
 def clean_distributors(raw: DataFrame) -> DataFrame:
@@ -165,10 +170,9 @@ def tank_rows(raw: DataFrame) -> DataFrame:
         parse_number(F.col("tancagem_m3")).alias("tancagem_m3"),
         "line_id",
         "source_file",
-        F.when(data.isNull(), F.lit("null_date"))
-        .when(cnpj.isNull(), F.lit("invalid_cnpj"))
-        .when(_bad_state(uf), F.lit("invalid_uf"))
-        .alias(REASON),
+    ).withColumn(
+        REASON,
+        F.when(F.col("data").isNull(), F.lit("null_date")).otherwise(_id_state_reason()),
     )
 
 
@@ -216,8 +220,7 @@ def station_product_rows(raw: DataFrame) -> DataFrame:
         _t("status_pmqc").alias("status_pmqc"),
         parse_coordinate(F.col("latitude")).alias("latitude"),
         parse_coordinate(F.col("longitude")).alias("longitude"),
-        F.when(_bad_state(uf), F.lit("invalid_uf")).alias(REASON),
-    )
+    ).withColumn(REASON, F.when(_bad_state(F.col("uf")), F.lit("invalid_uf")))
 
 
 def clean_station_products(raw: DataFrame) -> DataFrame:

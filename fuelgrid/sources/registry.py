@@ -13,9 +13,22 @@ def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spreads a scan over the session's parallelism when it yields fewer partitions.
+
+    Cleaning is CPU-bound per row; an export landed as one large file (one row group)
+    would otherwise be cleaned by a single task. A scan that already has enough
+    partitions, as any large input does, is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Reads one raw table with its explicit all-text schema (no inference)."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
+    return balanced(spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table)))
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
