@@ -425,3 +425,13 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks the model and publishes the six serving tables only if all checks pass."""
     store = store_for_source(spark, source_dir)
     return publish.publish_tables(spark, _model(spark, source_dir).tables(), store)
+
+
+def load_to_database(
+    spark: SparkSession, source_dir: str, url: str, properties: dict[str, str]
+) -> DataFrame:
+    """Copies the six serving tables into the database at the JDBC ``url``.
+
+    Needs a reachable database and its JDBC driver on the classpath.
+    """
+    return publish.load_to_database(spark, _model(spark, source_dir).tables(), url, properties)

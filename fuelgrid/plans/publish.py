@@ -8,6 +8,9 @@ mid-way leaves the previous version live and untouched.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 from fuelgrid.plans import quality
 from fuelgrid.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # Short descriptions carried as column comments on the serving tables.
 COLUMN_DESCRIPTIONS = {
     "uf": "State code (two letters)",
@@ -134,3 +139,44 @@ def publish_tables(spark: SparkSession, model_tables: dict[str, DataFrame], stor
 def serving_table(store: TableStore, name: str) -> DataFrame:
     """A table of the live serving version."""
     return store.read("serving", f"v{live_version(store):06d}/{name}")
+
+
+# Rows per INSERT statement of the database sink.
+DATABASE_BATCH_ROWS = 2000
+
+
+def _column_type(c: quality.ServingColumn) -> str:
+    if c.kind == "text":
+        return f"VARCHAR({c.length})" if c.length else "TEXT"
+    if c.kind == "decimal":
+        return f"NUMERIC({c.precision[0]},{c.precision[1]})"
+    return {"bigint": "BIGINT", "int": "INTEGER", "bool": "BOOLEAN", "date": "DATE"}[c.kind]
+
+
+def load_to_database(
+    spark: SparkSession, model_tables: dict[str, DataFrame], url: str, properties: dict[str, str]
+) -> DataFrame:
+    """Copies the six serving tables into a relational database over JDBC.
+
+    The connection is checked with ``SELECT 1`` before anything is dropped. Each table is
+    then recreated with the serving column types and filled in batches of
+    ``DATABASE_BATCH_ROWS`` rows, dimensions before facts (the order of the serving
+    schema). Every executor task writes its own partition, so the copy is parallel and no
+    rows pass through the driver. Returns the rows written per table.
+    """
+    spark.read.jdbc(url, "(SELECT 1 AS ok) probe", properties=properties).collect()
+    counts = []
+    for name, df in conform(model_tables).items():
+        types = ", ".join(f"{c.name} {_column_type(c)}" for c in quality.SERVING_SCHEMA[name])
+        started = time.perf_counter()
+        rows = df.count()
+        (
+            df.write.mode("overwrite")
+            .option("truncate", "false")
+            .option("batchsize", DATABASE_BATCH_ROWS)
+            .option("createTableColumnTypes", types)
+            .jdbc(url, name, properties=properties)
+        )
+        log.info("loaded %s: %d rows in %.1f s", name, rows, time.perf_counter() - started)
+        counts.append((name, rows))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
