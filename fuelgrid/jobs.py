@@ -435,3 +435,8 @@ def load_to_database(
     Needs a reachable database and its JDBC driver on the classpath.
     """
     return publish.load_to_database(spark, _model(spark, source_dir).tables(), url, properties)
+
+
+def geocode_station_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positions for stations without coordinates, from address, postal code and city."""
+    return geo.geocode_station_addresses(_model(spark, source_dir).dim_postos)

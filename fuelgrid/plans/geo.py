@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.geo import haversine_km
+from fuelgrid.functions.text import fold_text
 from fuelgrid.operators.sequence import exact_median
 from fuelgrid.operators.spatial import nearest_neighbors
 
@@ -78,3 +81,87 @@ def impute_station_coordinates(dim_stations: DataFrame) -> DataFrame:
             "position_source"
         ),
     )
+
+
+# Match levels of the address geocoder, from the most to the least precise.
+GEOCODE_LEVELS = ("address", "postal_code", "postal_area", "city")
+POSTAL_AREA_DIGITS = 5
+
+
+def _address_key(c: Column) -> Column:
+    """Folded street address with runs of spaces and punctuation collapsed to one space."""
+    return F.trim(F.regexp_replace(fold_text(c), r"[^A-Z0-9]+", " "))
+
+
+def geocode_station_addresses(dim_stations: DataFrame) -> DataFrame:
+    """Coordinates for stations without valid ones, found from their address.
+
+    The stations that do have in-country coordinates serve as the gazetteer. A station
+    without them takes the mean position of the located stations that share, in order
+    of preference: street address and postal code, postal code, the first five postal
+    digits (the postal area), then state and city. One row per station to place:
+    ``cnpj``, the address fields used, ``latitude``, ``longitude``, ``match_level`` (one
+    of ``GEOCODE_LEVELS``, or ``none``) and ``matched_stations``, the number of located
+    stations averaged.
+
+    Every level is a partial (map-side combined) mean per key joined back to the
+    stations, so a city or postal code holding many stations costs one row per key.
+    """
+    keyed = dim_stations.select(
+        "cnpj",
+        "endereco",
+        "cep",
+        "uf",
+        "municipio",
+        "latitude",
+        "longitude",
+        _address_key(F.col("endereco")).alias("addr_key"),
+        F.col("cep").alias("cep_key"),
+        F.when(F.length("cep") >= POSTAL_AREA_DIGITS, F.substring("cep", 1, POSTAL_AREA_DIGITS)).alias(
+            "area_key"
+        ),
+        "municipio_norm",
+    )
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    own = placed & in_country(F.col("latitude"), F.col("longitude"))
+    located = keyed.where(own)
+    pending = keyed.where(~F.coalesce(own, F.lit(False)))
+
+    level_keys = {
+        "address": ["addr_key", "cep_key"],
+        "postal_code": ["cep_key"],
+        "postal_area": ["area_key"],
+        "city": ["uf", "municipio_norm"],
+    }
+    out = pending.drop("latitude", "longitude")
+    for level in GEOCODE_LEVELS:
+        keys = level_keys[level]
+        usable = [F.col(k).isNotNull() & (F.col(k) != "") for k in keys]
+        means = (
+            located.where(reduce(lambda a, b: a & b, usable))
+            .groupBy(*keys)
+            .agg(
+                F.avg("latitude").alias(f"{level}_lat"),
+                F.avg("longitude").alias(f"{level}_lon"),
+                F.count("*").alias(f"{level}_n"),
+            )
+        )
+        out = out.join(means, keys, "left")
+
+    def pick(suffix: str) -> Column:
+        return F.coalesce(*[F.col(f"{lv}_{suffix}") for lv in GEOCODE_LEVELS])
+
+    level = F.coalesce(
+        *[F.when(F.col(f"{lv}_n").isNotNull(), F.lit(lv)) for lv in GEOCODE_LEVELS], F.lit("none")
+    )
+    return out.select(
+        "cnpj",
+        "endereco",
+        "cep",
+        "uf",
+        "municipio",
+        pick("lat").alias("latitude"),
+        pick("lon").alias("longitude"),
+        level.alias("match_level"),
+        F.coalesce(pick("n"), F.lit(0)).cast("long").alias("matched_stations"),
+    )
