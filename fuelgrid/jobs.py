@@ -124,41 +124,50 @@ def build_fact_station_products(spark: SparkSession, source_dir: str) -> DataFra
 # Analytical queries ---------------------------------------------------------------
 
 def network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures in one row, from one aggregate over a union of narrow projections."""
     m = _model(spark, source_dir)
     return analytics.network_kpis(m.dim_postos, m.dim_distribuidores, m.fct_tancagem_agregada)
 
 
 def station_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per state and per 100,000 inhabitants, most stations first."""
     m = _model(spark, source_dir)
     return analytics.station_density(m.dim_postos, m.dim_populacao_uf)
 
 
 def top_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` brands (raw text, null as one group) with the most stations."""
     return analytics.top_brands(_model(spark, source_dir).dim_postos)
 
 
 def station_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map points: stations with both coordinates, optionally one state and suppliers."""
     return analytics.station_locations(_model(spark, source_dir).dim_postos)
 
 
 def location_centroid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map centre: the mean mapped position in a state, or fixed defaults."""
     return analytics.location_centroid(_model(spark, source_dir).dim_postos, uf=DEFAULT_MAP_STATE)
 
 
 def location_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mapped stations over registered stations for a state or the country."""
     m = _model(spark, source_dir)
     return analytics.location_coverage(m.dim_postos, m.dim_populacao_uf, uf=DEFAULT_MAP_STATE)
 
 
 def top_storage_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` company names with the most distribution storage capacity."""
     return analytics.top_storage_companies(_model(spark, source_dir).fct_tancagem_agregada)
 
 
 def capacity_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity and tank count per segment (null is a group), largest first."""
     return analytics.capacity_by_segment(_model(spark, source_dir).fct_tancagem_agregada)
 
 
 def capacity_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity per stated product group, largest first."""
     return analytics.capacity_by_product(_model(spark, source_dir).fct_tancagem_agregada)
 
 
@@ -168,38 +177,47 @@ def _market(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_vs_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active distributors by short name and region: linked stations and storage capacity."""
     return _market(spark, source_dir)
 
 
 def market_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` brand-region rows with the most linked stations."""
     return analytics.market_ranking(_market(spark, source_dir))
 
 
 def market_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linked stations summed per distributor region; null region dropped."""
     return analytics.market_by_region(_market(spark, source_dir))
 
 
 def distributor_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct supplier names on stations, in code-point order, for a selection list."""
     return analytics.distributor_names(_model(spark, source_dir).dim_postos)
 
 
 def product_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` products sold at the most stations, with storage and nozzles."""
     return analytics.product_coverage(_model(spark, source_dir).fct_simp_postos)
 
 
 def segment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each segment's percentage of total capacity."""
     return analytics.segment_share(capacity_by_segment(spark, source_dir))
 
 
 def product_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product group's percentage of stated-product capacity."""
     return analytics.product_share(capacity_by_product(spark, source_dir))
 
 
 def region_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's percentage of linked stations."""
     return analytics.region_share(market_by_region(spark, source_dir))
 
 
 def format_report_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display labels for the storage ranking."""
     return analytics.format_report_columns(top_storage_companies(spark, source_dir))
 
 
@@ -245,38 +263,48 @@ def reject_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept (before duplicate removal) and dropped per rule, per source."""
     return quality.audit_rejects(Raw.read(spark, source_dir))
 
 
 def audit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows removed by each duplicate-handling step (rows in minus rows out)."""
     return quality.audit_duplicates(Raw.read(spark, source_dir))
 
 
 def audit_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows carrying coordinates and supplier links, with their share of the table."""
     interim = Interim.from_raw(Raw.read(spark, source_dir))
     dim = model.build_dim_stations(interim.postos, interim.simp_postos)
     return quality.audit_completeness(interim.simp_postos, dim)
 
 
 def audit_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals of the model as (metric, metric_value) rows."""
     m = _model(spark, source_dir)
     quality.warn_state_count(m.dim_populacao_uf)
     return quality.audit_control_totals(m)
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serving-schema violations: (table_name, column_name, check_name, row_count)."""
     return quality.check_columns(_model(spark, source_dir).tables())
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and duplicate primary keys per table."""
     return quality.check_primary_keys(_model(spark, source_dir).tables())
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child values without a parent, per link, with the match rate."""
     return quality.check_foreign_keys(_model(spark, source_dir).tables())
 
 
 def station_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations whose product rows disagree on coordinates, supplier or quality status, or
+    whose first row lacks coordinates that a later row carries.
+    """
     products = extract.clean_station_products(read_raw(spark, source_dir, "station_products"))
     return quality.station_attribute_conflicts(products)
 
@@ -284,65 +312,79 @@ def station_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFra
 # Tax ids --------------------------------------------------------------------------
 
 def validate_tax_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct clean tax id with whether both mod-11 check digits hold."""
     return taxids.validate_tax_ids(Raw.read(spark, source_dir))
 
 
 def format_tax_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct clean tax id with its punctuated display form."""
     return taxids.format_tax_ids(Raw.read(spark, source_dir))
 
 
 def tax_id_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw tax ids per registry counted by their first failing outcome (or valid)."""
     return taxids.tax_id_quality_profile(Raw.read(spark, source_dir))
 
 
 # Network by state and city --------------------------------------------------------
 
 def ethanol_capacity_by_brand_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ethanol storage and nozzles of the stations of each folded brand in each state."""
     m = _model(spark, source_dir)
     return network.ethanol_capacity_by_brand_state(m.dim_postos, m.fct_simp_postos)
 
 
 def brand_presence_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations, share and dense rank of each folded brand within each state."""
     return network.brand_presence_by_state(_model(spark, source_dir).dim_postos)
 
 
 def product_availability_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations of each state offering each product, and their share of the state."""
     m = _model(spark, source_dir)
     return network.product_availability_by_state(m.dim_postos, m.fct_simp_postos)
 
 
 def stations_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (uf, municipio_norm): stations, mappable ones, distinct brands, unbranded share."""
     return network.stations_by_municipality(_model(spark, source_dir).dim_postos)
 
 
 def capacity_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tanks and capacity per state (null a group), in total and for distribution."""
     return network.capacity_by_state(_model(spark, source_dir).fct_tancagem_tanques)
 
 
 def storage_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution capacity per thousand inhabitants for every state of the state table."""
     m = _model(spark, source_dir)
     return network.storage_per_capita(network.capacity_by_state(m.fct_tancagem_tanques), m.dim_populacao_uf)
 
 
 def company_group_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity per company group: establishments sharing the 8-digit tax-id root."""
     return network.company_group_capacity(_model(spark, source_dir).fct_tancagem_tanques)
 
 
 # Snapshot history -----------------------------------------------------------------
 
 def tank_capacity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly standing tanks and capacity per segment across all snapshots."""
     return history.tank_capacity_history(read_raw(spark, source_dir, "tank_snapshots"))
 
 
 def tank_changes_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tanks added, removed and resized between consecutive months with standing tanks."""
     return history.tank_changes_monthly(read_raw(spark, source_dir, "tank_snapshots"))
 
 
 def snapshot_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot file: rows, unreadable dates, late rows and distinct raw tanks."""
     return history.snapshot_file_profile(read_raw(spark, source_dir, "tank_snapshots"))
 
 
 def distributor_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity periods of each distributor's status rows (dated rows only)."""
     dist = extract.clean_distributors(read_raw(spark, source_dir, "distributor_registry"))
     return history.distributor_status_history(dist)
 
@@ -350,27 +392,37 @@ def distributor_status_history(spark: SparkSession, source_dir: str) -> DataFram
 # Positions and entities -----------------------------------------------------------
 
 def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each station with valid coordinates, the nearest other one and its distance."""
     return geo.nearest_station(_model(spark, source_dir).dim_postos)
 
 
 def station_coordinate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations outside the country box, or over 100 km from their city's median point
+    (cities with at least 3 in-country stations). Medians are exact.
+    """
     return geo.station_coordinate_outliers(_model(spark, source_dir).dim_postos)
 
 
 def impute_station_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every station's map position: its own valid coordinates, else its city's mean."""
     return geo.impute_station_coordinates(_model(spark, source_dir).dim_postos)
 
 
 def station_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register and product rows linked by a shared clean tax id or station id,
+    transitively; each row gets the identity and size of its cluster.
+    """
     return entities.station_entity_clusters(Raw.read(spark, source_dir))
 
 
 def brand_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station brands (folded, unbranded left out) and the distributors sharing the name."""
     m = _model(spark, source_dir)
     return entities.brand_match_report(m.dim_postos, m.dim_distribuidores)
 
 
 def brand_fuzzy_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For unmatched brands, the distributor names at the smallest edit distance (<= 2)."""
     m = _model(spark, source_dir)
     report = entities.brand_match_report(m.dim_postos, m.dim_distribuidores)
     return entities.brand_fuzzy_match(report, m.dim_distribuidores)
@@ -379,11 +431,13 @@ def brand_fuzzy_match(spark: SparkSession, source_dir: str) -> DataFrame:
 # Estimates ------------------------------------------------------------------------
 
 def approx_distinct_stations_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct stations per folded product (HyperLogLog++, mergeable)."""
     products = extract.clean_station_products(read_raw(spark, source_dir, "station_products"))
     return estimates.approx_distinct_stations_per_product(products)
 
 
 def approx_capacity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile capacity per segment."""
     return estimates.approx_capacity_quantiles(_model(spark, source_dir).fct_tancagem_tanques)
 
 
