@@ -100,11 +100,18 @@ def upper_trim(c: Column) -> Column:
 
 
 def transliterate(c: Column) -> Column:
-    """Maps accented Latin letters to ASCII and drops combining marks; other text passes."""
+    """Maps accented Latin letters to ASCII and drops combining marks; other text passes.
+
+    After the one-to-one ``translate`` most labels are pure ASCII (as many characters as
+    bytes); only the rest go through the multi-character replacements and the
+    combining-mark pass, which are the costly part.
+    """
     out = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    rest = out
     for src, dst in _MULTI:
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return F.regexp_replace(out, r"\p{M}+", "")
+        rest = F.replace(rest, F.lit(src), F.lit(dst))
+    rest = F.regexp_replace(rest, r"\p{M}+", "")
+    return F.when(F.length(out) == F.octet_length(out), out).otherwise(rest)
 
 
 def fold_text(c: Column) -> Column:

@@ -49,6 +49,18 @@ def _bad_state(uf: Column) -> Column:
     return uf.isNotNull() & ~uf.isin(*STATE_CODES)
 
 
+def _survivors(rows: DataFrame, keys, order: list[Column]) -> DataFrame:
+    """The first passing row per key under ``order``; keys with no passing row drop out.
+
+    Passing rows sort first within each key and the rejected ones are dropped after the
+    window. Filtering first would be pushed below the cleaning projection and evaluate
+    every rule twice per row; the window's partial limit still forwards at most one row
+    per key from each map task.
+    """
+    best = latest_per_key(rows, keys, [F.col(REASON).isNotNull(), *order])
+    return best.where(F.col(REASON).isNull())
+
+
 def _id_state_reason() -> Column:
     """invalid_cnpj, else invalid_uf, else null, over already cleaned columns.
 
@@ -94,8 +106,8 @@ def station_order() -> list[Column]:
 def clean_stations(raw: DataFrame) -> DataFrame:
     """One row per clean tax id: the newest publication, null dates last, then smallest
     position. Carries ``line_id`` after the interim columns for lineage."""
-    kept = station_rows(raw).where(F.col(REASON).isNull())
-    return latest_per_key(kept, ["cnpj"], station_order()).select(*STATIONS_COLUMNS, "line_id")
+    best = _survivors(station_rows(raw), ["cnpj"], station_order())
+    return best.select(*STATIONS_COLUMNS, "line_id")
 
 
 # Distributor report ---------------------------------------------------------------
@@ -179,8 +191,8 @@ def tank_rows(raw: DataFrame) -> DataFrame:
 def clean_tanks(raw: DataFrame) -> DataFrame:
     """Current tanks: per (cnpj, cod_instalacao, tag), nulls equal, the newest snapshot,
     ties to the largest position. A tank missing from the newest file keeps its older row."""
-    kept = tank_rows(raw).where(F.col(REASON).isNull())
-    return latest_per_key(kept, TANK_KEY, tank_order()).select(*TANKS_COLUMNS, "line_id")
+    best = _survivors(tank_rows(raw), TANK_KEY, tank_order())
+    return best.select(*TANKS_COLUMNS, "line_id")
 
 
 # Station-product export -----------------------------------------------------------
