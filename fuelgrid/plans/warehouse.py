@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.plans import extract, model
-from fuelgrid.sources.registry import read_raw
+from fuelgrid.sources.registry import read_raw, scan_raw
 from fuelgrid.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,12 @@ class Raw:
     def read(cls, spark: SparkSession, source_dir: str) -> Raw:
         return cls(spark=spark, source_dir=source_dir)
 
+    def scan(self, name: str) -> DataFrame:
+        """The plain scan of a table, for cheap checks that need no rebalancing."""
+        if self._source_dir is None:
+            return getattr(self, name)
+        return scan_raw(self._spark, self._source_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in Raw.NAMES:
             raise AttributeError(name)
@@ -182,7 +188,7 @@ def require_rows(df: DataFrame, name: str) -> None:
 def run_extract(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
     """Cleans the five sources into the interim layer; returns the written tables."""
     for name in Raw.NAMES:
-        require_rows(getattr(raw, name), name)
+        require_rows(raw.scan(name), name)
     written = {}
     for name, df in Interim.from_raw(raw).tables().items():
         written[name] = store.write(df, "interim", name)

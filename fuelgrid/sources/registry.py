@@ -26,9 +26,14 @@ def balanced(df: DataFrame) -> DataFrame:
     return df
 
 
+def scan_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The plain scan of one raw table with its explicit all-text schema (no inference)."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
+
+
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Reads one raw table with its explicit all-text schema (no inference)."""
-    return balanced(spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table)))
+    """One raw table ready for per-row cleaning: the scan, spread over the parallelism."""
+    return balanced(scan_raw(spark, source_dir, table))
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
