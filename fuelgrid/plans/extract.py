@@ -61,6 +61,16 @@ def _survivors(rows: DataFrame, keys, order: list[Column]) -> DataFrame:
     return best.where(F.col(REASON).isNull())
 
 
+def _fold_in_place(df: DataFrame, names: list[str]) -> DataFrame:
+    """Replaces text columns with their folded form, in a projection of its own.
+
+    Folding refers to its input several times; over a column reference the plan stays
+    small, where folding the cleaning expression itself would copy that expression into
+    every reference.
+    """
+    return df.withColumns({n: fold_text(F.col(n)) for n in names})
+
+
 def _id_state_reason() -> Column:
     """invalid_cnpj, else invalid_uf, else null, over already cleaned columns.
 
@@ -79,7 +89,7 @@ def station_rows(raw: DataFrame) -> DataFrame:
     cnpj = clean_tax_id(F.col("cnpj"))
     uf = upper_trim(_t("uf"))
     municipio = trim_ws(_t("municipio"))
-    return raw.select(
+    rows = raw.select(
         "line_id",
         _t("codigoisimp").alias("codigo_isimp"),
         _t("autorizacao").alias("autorizacao"),
@@ -92,10 +102,14 @@ def station_rows(raw: DataFrame) -> DataFrame:
         pad_postal_code(F.col("cep")).alias("cep"),
         uf.alias("uf"),
         municipio.alias("municipio"),
-        fold_text(municipio).alias("municipio_norm"),
+        municipio.alias("municipio_norm"),
         _t("bandeira").alias("bandeira"),
         parse_date_dmy(F.col("datavinculacao")).alias("data_vinculacao"),
-    ).withColumn(REASON, _id_state_reason())
+    )
+    rows = _fold_in_place(
+        rows, ["municipio_norm"]
+    )
+    return rows.withColumn(REASON, _id_state_reason())
 
 
 def station_order() -> list[Column]:
@@ -117,27 +131,31 @@ def distributor_rows(raw: DataFrame) -> DataFrame:
     cnpj = clean_tax_id(F.col("cnpj"))
     uf = upper_trim(_t("uf"))
     municipio = trim_ws(_t("municipio"))
-    return raw.select(
+    rows = raw.select(
         _t("codigo_agente").alias("codigo_agente"),
         _t("codigo_agente_isimp").alias("codigo_isimp"),
         cnpj.alias("cnpj"),
         _t("nome_reduzido").alias("nome_reduzido"),
-        fold_text(_t("nome_reduzido")).alias("nome_reduzido_norm"),
+        _t("nome_reduzido").alias("nome_reduzido_norm"),
         _t("razao_social").alias("razao_social"),
         _t("endereco_matriz").alias("endereco"),
         _t("bairro").alias("bairro"),
         clean_postal_code(F.col("cep")).alias("cep"),
         uf.alias("uf"),
         municipio.alias("municipio"),
-        fold_text(municipio).alias("municipio_norm"),
-        fold_text(_t("situacao")).alias("situacao"),
+        municipio.alias("municipio_norm"),
+        _t("situacao").alias("situacao"),
         parse_date_dmy(F.col("inicio_situacao")).alias("inicio_situacao"),
         parse_date_dmy(F.col("data_publicacao")).alias("data_publicacao"),
         _t("tipo_ato").alias("tipo_ato"),
         _t("tipo_autorizacao").alias("tipo_autorizacao"),
         _t("numero_autorizacao").alias("numero_autorizacao"),
         "line_id",
-    ).withColumn(REASON, _id_state_reason())
+    )
+    rows = _fold_in_place(
+        rows, ["nome_reduzido_norm", "municipio_norm", "situacao"]
+    )
+    return rows.withColumn(REASON, _id_state_reason())
 
 
 def clean_distributors(raw: DataFrame) -> DataFrame:
@@ -166,23 +184,27 @@ def tank_rows(raw: DataFrame) -> DataFrame:
     cnpj = clean_tax_id(F.col("cnpj"))
     uf = upper_trim(_t("uf"))
     municipio = trim_ws(_t("municipio"))
-    return raw.select(
+    rows = raw.select(
         data.alias("data"),
         cnpj.alias("cnpj"),
         _t("nome_empresarial").alias("nome_empresarial"),
         uf.alias("uf"),
         municipio.alias("municipio"),
-        fold_text(municipio).alias("municipio_norm"),
+        municipio.alias("municipio_norm"),
         _t("cod_instalacao").alias("cod_instalacao"),
-        fold_text(_t("segmento")).alias("segmento"),
-        fold_text(_t("detalhe_instalacao")).alias("detalhe_instalacao"),
+        _t("segmento").alias("segmento"),
+        _t("detalhe_instalacao").alias("detalhe_instalacao"),
         _t("tag").alias("tag"),
-        fold_text(_t("tipo_da_unidade")).alias("tipo_unidade"),
-        fold_text(_t("grupo_de_produtos")).alias("grupo_produtos"),
+        _t("tipo_da_unidade").alias("tipo_unidade"),
+        _t("grupo_de_produtos").alias("grupo_produtos"),
         parse_number(F.col("tancagem_m3")).alias("tancagem_m3"),
         "line_id",
         "source_file",
-    ).withColumn(
+    )
+    rows = _fold_in_place(
+        rows, ["municipio_norm", "segmento", "detalhe_instalacao", "tipo_unidade", "grupo_produtos"]
+    )
+    return rows.withColumn(
         REASON,
         F.when(F.col("data").isNull(), F.lit("null_date")).otherwise(_id_state_reason()),
     )
@@ -204,7 +226,7 @@ def station_product_rows(raw: DataFrame) -> DataFrame:
     """
     uf = upper_trim(_t("uf"))
     municipio = trim_ws(_t("municipio"))
-    return raw.select(
+    rows = raw.select(
         "line_id",
         "source_file",
         trim_ws(_t("codigo_isimp")).alias("codigo_isimp"),
@@ -218,21 +240,25 @@ def station_product_rows(raw: DataFrame) -> DataFrame:
         clean_postal_code(F.col("cep")).alias("cep"),
         uf.alias("uf"),
         municipio.alias("municipio"),
-        fold_text(municipio).alias("municipio_norm"),
+        municipio.alias("municipio_norm"),
         _t("vinculacao_distribuidor").alias("vinculacao_distribuidor"),
-        fold_text(_t("vinculacao_distribuidor")).alias("vinculacao_distribuidor_norm"),
+        _t("vinculacao_distribuidor").alias("vinculacao_distribuidor_norm"),
         parse_date_dmy(F.col("data_vinculacao_distribuidor")).alias(
             "data_vinculacao_distribuidor"
         ),
         _t("produto").alias("produto"),
-        fold_text(_t("produto")).alias("produto_norm"),
+        _t("produto").alias("produto_norm"),
         parse_number(F.col("tancagem_m3")).alias("tancagem_m3"),
         parse_number(F.col("qtde_bico")).alias("qtde_bico"),
         _t("delivery").alias("delivery"),
         _t("status_pmqc").alias("status_pmqc"),
         parse_coordinate(F.col("latitude")).alias("latitude"),
         parse_coordinate(F.col("longitude")).alias("longitude"),
-    ).withColumn(REASON, F.when(_bad_state(F.col("uf")), F.lit("invalid_uf")))
+    )
+    rows = _fold_in_place(
+        rows, ["municipio_norm", "vinculacao_distribuidor_norm", "produto_norm"]
+    )
+    return rows.withColumn(REASON, F.when(_bad_state(F.col("uf")), F.lit("invalid_uf")))
 
 
 def clean_station_products(raw: DataFrame) -> DataFrame:
