@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelgrid.schemas import RAW_SCHEMAS
@@ -20,8 +21,12 @@ def balanced(df: DataFrame) -> DataFrame:
     would otherwise be cleaned by a single task. A scan that already has enough
     partitions, as any large input does, is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (PySparkException, NotImplementedError):  # a remote session has no partition counts
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
