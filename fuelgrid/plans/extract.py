@@ -106,9 +106,7 @@ def station_rows(raw: DataFrame) -> DataFrame:
         _t("bandeira").alias("bandeira"),
         parse_date_dmy(F.col("datavinculacao")).alias("data_vinculacao"),
     )
-    rows = _fold_in_place(
-        rows, ["municipio_norm"]
-    )
+    rows = _fold_in_place(rows, ["municipio_norm"])
     return rows.withColumn(REASON, _id_state_reason())
 
 
@@ -152,9 +150,7 @@ def distributor_rows(raw: DataFrame) -> DataFrame:
         _t("numero_autorizacao").alias("numero_autorizacao"),
         "line_id",
     )
-    rows = _fold_in_place(
-        rows, ["nome_reduzido_norm", "municipio_norm", "situacao"]
-    )
+    rows = _fold_in_place(rows, ["nome_reduzido_norm", "municipio_norm", "situacao"])
     return rows.withColumn(REASON, _id_state_reason())
 
 

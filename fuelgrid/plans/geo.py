@@ -107,6 +107,7 @@ def geocode_station_addresses(dim_stations: DataFrame) -> DataFrame:
     Every level is a partial (map-side combined) mean per key joined back to the
     stations, so a city or postal code holding many stations costs one row per key.
     """
+    area = F.substring("cep", 1, POSTAL_AREA_DIGITS)
     keyed = dim_stations.select(
         "cnpj",
         "endereco",
@@ -117,9 +118,7 @@ def geocode_station_addresses(dim_stations: DataFrame) -> DataFrame:
         "longitude",
         _address_key(F.col("endereco")).alias("addr_key"),
         F.col("cep").alias("cep_key"),
-        F.when(F.length("cep") >= POSTAL_AREA_DIGITS, F.substring("cep", 1, POSTAL_AREA_DIGITS)).alias(
-            "area_key"
-        ),
+        F.when(F.length("cep") >= POSTAL_AREA_DIGITS, area).alias("area_key"),
         "municipio_norm",
     )
     placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
