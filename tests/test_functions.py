@@ -99,3 +99,27 @@ def test_report_labels(spark):
     assert one(spark, capacity_thousands_label, [12340.0, 7000.0, 1234500.0, 12350.0], "double") == [
         "12.3 mil m³", "7.0 mil m³", "1234.5 mil m³", f"{12350.0 / 1000:.1f} mil m³",
     ]
+
+
+def _python_fold(s):
+    """Plain Python version of fold_text over the library's own mapping tables."""
+    import unicodedata
+
+    from fuelgrid.functions import text
+
+    if s is None:
+        return None
+    s = s.translate(str.maketrans(text._FOLD_FROM, text._FOLD_TO))
+    for src, dst in text._MULTI:
+        s = s.replace(src, dst)
+    s = "".join(ch for ch in s if not unicodedata.category(ch).startswith("M"))
+    return s.upper().strip()
+
+
+def test_fold_text_fast_and_slow_paths_agree_with_python(spark):
+    vals = [
+        "posto central", "ASCII ONLY 123", "", "   ", None,
+        "Æther cœur", "Ĳssel ŉ", "25°C", "ética", "À́B",
+        "λ grego", "北京", "São Paulo ß", " Café　", "plain space",
+    ]
+    assert one(spark, fold_text, vals) == [_python_fold(v) for v in vals]
