@@ -9,35 +9,42 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "fuelgrid.work.dir"
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables and checkpoints.
+def set_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share; set where it is unset.
 
-    Taken from ``fuelgrid.work.dir``, else from the session's ``spark.checkpoint.dir``
-    (the folder a cluster shares between executors). Only a local session without either
-    setting gets a fresh temporary folder, which is also set as its checkpoint folder.
+    It is ``spark.checkpoint.dir``, else the folder set on the context, else one under
+    ``fuelgrid.work.dir``. A local session without any of them gets a fresh temporary folder.
     """
-    conf = spark.conf
-    explicit = conf.get(WORK_DIR_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/fuelgrid"
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    folder = spark.conf.get(WORK_DIR_CONF, None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set spark.checkpoint.dir (or {WORK_DIR_CONF}) to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="fuelgrid-")
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-        spark.conf.set(WORK_DIR_CONF, folder)
-        return folder
-    raise RuntimeError(
-        "set spark.checkpoint.dir (or fuelgrid.work.dir) to a folder shared by the cluster"
-    )
+    folder = folder.rstrip("/") + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def shared_work_dir(spark: SparkSession) -> str:
+    """The shared folder for stored tables: ``fuelgrid.work.dir``, else one in the checkpoint folder."""
+    checkpoints = set_checkpoint_dir(spark)
+    explicit = spark.conf.get(WORK_DIR_CONF, None)
+    return explicit.rstrip("/") if explicit else f"{checkpoints}/fuelgrid"
+
+
+def run_store(spark: SparkSession) -> TableStore:
+    """A store in a new folder of its own, for the intermediate tables of one run."""
+    return TableStore(spark, f"{shared_work_dir(spark)}/run-{uuid.uuid4().hex}")
 
 
 def store_for_source(spark: SparkSession, source_dir: str) -> TableStore:
