@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from fuelgrid.llm.hash_filter import hash_filter, passes
 from fuelgrid.llm.shingles import combine, distinct, word_hashes
 
 #: Words that a document and an item must share in a row to be compared. Items with fewer are never found.
@@ -27,9 +28,6 @@ SEED_WORDS = 5
 TILE_WORDS = 3
 #: Percentage of an item's words that the tiles of a contaminated document cover at least.
 LEAST_COVERAGE = 60
-#: Bits of the filter that tells documents without any seed; its size never changes.
-FILTER_BITS = 1 << 23
-
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
@@ -75,7 +73,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], keep=None) -> Iterator[pa.RecordBa
     for batch in batches:
         found = [distinct(combine(normal_words(x.as_py()), SEED_WORDS)) for x in batch.columns[-1]]
         if keep is not None:
-            found = [x[keep[x & np.uint64(FILTER_BITS - 1)]] for x in found]
+            found = [x[passes(keep, x)] for x in found]
             rows = pa.array(np.flatnonzero([len(x) > 0 for x in found]), pa.int64())
             batch, found = batch.take(rows), [x for x in found if len(x)]
         seeds = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))
@@ -106,11 +104,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id")
     spark = docs.sparkSession
     items = _seeded(benchmark.select("item_id", F.col("text").alias("passage")).where("passage is not null"))
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    place = F.col("seed").bitwiseAND(FILTER_BITS - 1)
-    for word, mask in seeds.groupBy(F.shiftright(place, 6)).agg(F.bit_or(F.expr(f"shiftleft(1L, int(seed & 63))"))).collect():
-        bits[word] = mask & 0xFFFFFFFFFFFFFFFF
-    keep = spark.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
+    keep = hash_filter(seeds, "seed")
     texts = docs.select(F.col(id_col).alias("id"), "text")
     near = _seeded(texts, keep).select("id", "text", F.explode("seeds").alias("seed"))
     pairs = near.join(seeds, "seed").select("id", "text", "item_id").distinct()

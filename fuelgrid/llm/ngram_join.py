@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelgrid.llm.hash_filter import hash_filter, passes
 from fuelgrid.llm.shingles import distinct, mix, shingle_set
 from fuelgrid.operators.graph import star_labels
 from fuelgrid.sources.store import run_store
@@ -127,11 +128,16 @@ def _lists(rows: int, owner: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order], pa.int64()))
 
 
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the text in the last column by its packed shingle set."""
+def _shingled(batches: Iterator[pa.RecordBatch], keep: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Set key and packed shingle set of the rows that pass the filter; columns: text, source hash."""
     for batch in batches:
-        packed = [shingle_set(x.as_buffer() and x.as_buffer().to_pybytes()).tobytes() for x in batch.columns[-1]]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], names=[*batch.schema.names[:-1], "shingles"])
+        chosen = batch.column(0).filter(pa.array(passes(keep, batch.column(1).to_numpy())))
+        sets = [shingle_set(x.as_buffer() and x.as_buffer().to_pybytes()) for x in chosen]
+        sets = [x for x in sets if len(x)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
+            names=["node", "shingles"],
+        )
 
 
 def compare(cell: pd.DataFrame) -> pd.DataFrame:
@@ -243,14 +249,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     sets = index.where("node is not null").groupBy("node").agg(
         F.min("row_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.min(F.struct("row_id", "text_key")).alias("source"),
+        F.min(F.xxhash64("row_id", "text_key")).alias("source"),
     )
     members = store.write(families.withColumnRenamed("label", "family").join(sets, "node"), "join", "members")
-    wanted = members.select("node", F.col("source.row_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
-    texts = rows.join(wanted, F.col("row_id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key")))
-    shingles = texts.select("node", "text").mapInArrow(_shingled, "node long, shingles binary")
+    keep = hash_filter(members, "source")
+    shingles = rows.select("text", F.xxhash64("row_id", "text_key")).mapInArrow(
+        lambda batches: _shingled(batches, keep.value), "node long, shingles binary"
+    )
     compared = store.write(
-        _cells(members).join(shingles, "node").groupBy("task").applyInPandas(
+        _cells(members).hint("merge").join(shingles, "node").groupBy("task").applyInPandas(
             lambda cell: compare(cell), "node long, peer long, n_links long"
         ), "join", "compared",
     )
