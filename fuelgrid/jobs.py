@@ -8,10 +8,10 @@ warehouse runs) write it to the shared work folder first and return it read back
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import logging
-import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuelgrid.plans import (
     analytics,
@@ -232,15 +232,12 @@ def run_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the model tables from the interim layer written by ``run_extract``.
 
-    Runs the extract first when the interim layer of this source is not there yet.
+    Runs the extract first when any interim table of this source is not there yet.
     """
     store = store_for_source(spark, source_dir)
-    try:
-        interim = wh.interim_from_store(store)
-        interim.postos.schema
-    except Exception:
+    if not all(store.has("interim", name) for name in Interim.NAMES):
         wh.run_extract(Raw.read(spark, source_dir), store)
-        interim = wh.interim_from_store(store)
+    interim = wh.interim_from_store(store)
     return wh.row_counts(spark, wh.run_transform(interim, store))
 
 
@@ -443,35 +440,43 @@ def approx_capacity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Incremental and streaming loads --------------------------------------------------
 
-def _fresh_root(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A new folder for one complete incremental run (its own ledger and checkpoint)."""
-    return f"{store_for_source(spark, source_dir).root}/runs/{name}-{uuid.uuid4().hex[:12]}"
+def _delivery_root(spark: SparkSession, source_dir: str, table: str, name: str) -> str:
+    """The folder with the ledger or checkpoint of an incremental load of one delivery.
+
+    It is the same for every run over the same files, so a run after a stop skips what is applied. New
+    or replaced files are another delivery.
+    """
+    files = read_raw(spark, source_dir, table).select(
+        "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    delivery = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0] or 0
+    return f"{store_for_source(spark, source_dir).root}/loads/{name}-{delivery}"
 
 
 def merge_station_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upserts the register in line_id batches; ends equal to the extracted stations."""
-    root = _fresh_root(spark, source_dir, "stations")
+    root = _delivery_root(spark, source_dir, "station_registry", "stations")
     raw = read_raw(spark, source_dir, "station_registry")
     return merges.merge_station_batches(spark, raw, root).select(*STATIONS_COLUMNS)
 
 
 def merge_tank_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upserts the snapshot files one at a time; ends equal to the current-tank table."""
-    root = _fresh_root(spark, source_dir, "tanks")
+    root = _delivery_root(spark, source_dir, "tank_snapshots", "tanks")
     raw = read_raw(spark, source_dir, "tank_snapshots")
     return merges.merge_tank_files(spark, raw, root).select(*TANKS_COLUMNS)
 
 
 def stream_current_tanks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the snapshot rows of the landing folder into the current-tank table."""
-    root = _fresh_root(spark, source_dir, "stream-current")
+    root = _delivery_root(spark, source_dir, "tank_snapshots", "stream-current")
     out = tank_streams.stream_current_tanks(spark, source_dir, root, glob="tank_snapshots.parquet")
     return out.select(*TANKS_COLUMNS)
 
 
 def stream_monthly_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the snapshot rows into monthly tank counts and capacity per segment."""
-    root = _fresh_root(spark, source_dir, "stream-monthly")
+    root = _delivery_root(spark, source_dir, "tank_snapshots", "stream-monthly")
     return tank_streams.stream_monthly_capacity(spark, source_dir, root, glob="tank_snapshots.parquet")
 
 

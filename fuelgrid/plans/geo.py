@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fuelgrid.functions.geo import haversine_km
 from fuelgrid.functions.text import fold_text
-from fuelgrid.operators.sequence import exact_median
 from fuelgrid.operators.spatial import nearest_neighbors
 
 # Bounding box of the country, in decimal degrees.
@@ -42,11 +41,10 @@ def station_coordinate_outliers(dim_stations: DataFrame) -> DataFrame:
     )
     city = ["uf", "municipio_norm"]
     local = placed.where(inside & F.col("uf").isNotNull() & F.col("municipio_norm").isNotNull())
-    sizes = local.groupBy(*city).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_CITY_STATIONS)
     medians = (
-        exact_median(local, city, "latitude", "mlat")
-        .join(exact_median(local, city, "longitude", "mlon"), city)
-        .join(sizes, city)
+        local.groupBy(*city)
+        .agg(F.median("latitude").alias("mlat"), F.median("longitude").alias("mlon"), F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_CITY_STATIONS)
     )
     scored = local.join(medians, city).withColumn(
         "distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("mlat"), F.col("mlon"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.plans import extract, model
-from fuelgrid.sources.registry import read_raw, scan_raw
+from fuelgrid.sources.registry import read_raw
 from fuelgrid.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class Raw:
         """The plain scan of a table, for cheap checks that need no rebalancing."""
         if self._source_dir is None:
             return getattr(self, name)
-        return scan_raw(self._spark, self._source_dir, name)
+        return read_raw(self._spark, self._source_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in Raw.NAMES:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelgrid.schemas import RAW_SCHEMAS
@@ -14,31 +13,9 @@ def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spreads a scan over the session's parallelism when it yields fewer partitions.
-
-    Cleaning is CPU-bound per row; an export landed as one large file (one row group)
-    would otherwise be cleaned by a single task. A scan that already has enough
-    partitions, as any large input does, is left as it is.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except (PySparkException, NotImplementedError):  # a remote session has no partition counts
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
-def scan_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The plain scan of one raw table with its explicit all-text schema (no inference)."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
-
-
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One raw table ready for per-row cleaning: the scan, spread over the parallelism."""
-    return balanced(scan_raw(spark, source_dir, table))
+    """The scan of one raw table with its explicit all-text schema (no inference)."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

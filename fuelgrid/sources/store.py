@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "fuelgrid.work.dir"
@@ -71,3 +72,13 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the table has been written. Any failure but a missing folder is raised."""
+        try:
+            self.read(layer, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True

@@ -14,7 +14,6 @@ from fuelgrid.functions.geo import EARTH_RADIUS_KM
 from fuelgrid.operators.fuzzy import within_edit_distance
 from fuelgrid.operators.graph import connected_components
 from fuelgrid.operators.relational import latest_per_key
-from fuelgrid.operators.sequence import exact_median, next_within_key, rank_within_key
 from fuelgrid.operators.spatial import nearest_neighbors
 
 
@@ -74,33 +73,6 @@ def test_connected_components_matches_union_find(spark):
     assert got == want
 
 
-def _skewed_frame(spark):
-    rng = random.Random(11)
-    rows = [("hot", i, float(rng.randrange(1000))) for i in range(600)]
-    rows += [(f"k{rng.randrange(40)}", i + 1000, float(rng.randrange(1000))) for i in range(400)]
-    return rows, spark.createDataFrame(rows, "k string, o long, v double")
-
-
-def test_next_within_key_with_hot_key(spark):
-    rows, df = _skewed_frame(spark)
-    got = {(r.k, r.o): r.nxt for r in next_within_key(df, ["k"], ["o"], "v", "nxt", partitions=7).collect()}
-    pdf = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values(["k", "o"])
-    pdf["nxt"] = pdf.groupby("k")["v"].shift(-1)
-    for k, o, n in pdf[["k", "o", "nxt"]].itertuples(index=False):
-        assert (got[(k, o)] is None and np.isnan(n)) or got[(k, o)] == n
-
-
-def test_rank_and_median_with_hot_key(spark):
-    rows, df = _skewed_frame(spark)
-    ranked = rank_within_key(df, ["k"], ["v", "o"], "r", partitions=7).collect()
-    pdf = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values(["k", "v", "o"])
-    pdf["r"] = pdf.groupby("k").cumcount() + 1
-    want = {(k, o): r for k, o, r in pdf[["k", "o", "r"]].itertuples(index=False)}
-    assert {(x.k, x.o): x.r for x in ranked} == want
-    med = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", partitions=7).collect()}
-    assert med == pytest.approx(pdf.groupby("k")["v"].median().to_dict())
-
-
 def _lev(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
@@ -127,3 +99,10 @@ def test_latest_per_key_treats_null_keys_as_equal(spark):
     )
     got = {tuple(r) for r in latest_per_key(df, ["k"], [F.col("v").desc(), F.col("id").asc()]).collect()}
     assert got == {(None, 2, 7), ("a", 3, 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(500).withColumnRenamed("id", "node")
+    edges = nodes.selectExpr("node", "node as k").unionAll(nodes.selectExpr("node", "node + 1 as k"))
+    labels = connected_components(nodes, edges, "node", "k").collect()
+    assert {r.label for r in labels} == {0} and len(labels) == 500

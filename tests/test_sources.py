@@ -1,22 +1,14 @@
-"""Raw-table reads: explicit text schema, and scans spread over the session's cores."""
+"""Raw-table reads with an explicit text schema, and exports bound by their headers."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from fuelgrid.schemas import RAW_SCHEMAS
-from fuelgrid.sources.registry import read_raw, scan_raw
-
-
-def test_small_scans_are_spread_and_rows_kept(spark, sf0001):
-    plain = scan_raw(spark, sf0001, "station_registry")
-    spread = read_raw(spark, sf0001, "station_registry")
-    cores = spark.sparkContext.defaultParallelism
-    assert plain.rdd.getNumPartitions() < cores
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.line_id for r in spread.select("line_id").collect()) == sorted(
-        r.line_id for r in plain.select("line_id").collect()
-    )
+from fuelgrid.sources.files import STATION_CSV_TITLES, read_station_csv
+from fuelgrid.sources.registry import read_raw
 
 
 def test_raw_schema_is_explicit_text(spark, sf0001):
@@ -25,3 +17,17 @@ def test_raw_schema_is_explicit_text(spark, sf0001):
     assert all(
         isinstance(f.dataType, (T.StringType, T.LongType)) for f in df.schema.fields
     )
+
+
+def test_columns_are_found_behind_many_others(spark, tmp_path):
+    titles = [f"X{i}" for i in range(20)] + list(STATION_CSV_TITLES)
+    record = [str(i) for i in range(len(titles))]
+    (tmp_path / "wide.csv").write_text(";".join(titles) + "\n" + ";".join(record) + "\n")
+    row = read_station_csv(spark, str(tmp_path)).first()
+    assert row.codigoisimp == "20" and row.datavinculacao == str(len(titles) - 1)
+
+
+def test_missing_title_fails(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("CODIGOISIMP;CNPJ\n1;2\n")
+    with pytest.raises(PySparkException, match="no column"):
+        read_station_csv(spark, str(tmp_path)).collect()
