@@ -3,8 +3,8 @@
 A logistic model over the words of a text and their beginnings learns from labelled documents. Words
 that name groups of people appear in abuse more often than in neutral text, so a plain model would
 score any mention of a group as toxic. Here each labelled text with such a word gets a counterfactual,
-the same text with another word of the same kind, and training penalises the squared change of its
-score. A group's name then says nothing about toxicity by itself.
+the same text with another word of the same kind or without it, and training penalises the squared
+change of its score. A group's name then says nothing about toxicity by itself.
 """
 
 from __future__ import annotations
@@ -52,12 +52,20 @@ def features(found: set[str]) -> set[str]:
     return out
 
 
-def swapped(found: set[str]) -> set[str] | None:
-    """The words with each group's name replaced by the next of its kind; none if there is no name."""
+def counterfactuals(found: set[str]) -> list[set[str]]:
+    """The words with each group's name replaced by another of its kind, and without the names.
+
+    Which name comes in depends on the number of words, so that over many texts each meets the others.
+    The second keeps all names of a kind from becoming equally suspect. A text without a name has none.
+    """
     names = found & _KIND.keys()
     if not names:
-        return None
-    return (found - names) | {_KIND[w][(_KIND[w].index(w) + 1) % len(_KIND[w])] for w in names}
+        return []
+    others = set()
+    for name in names:
+        kind = _KIND[name]
+        others.add(kind[(kind.index(name) + 1 + len(found) % (len(kind) - 1)) % len(kind)])
+    return [(found - names) | others, found - names]
 
 
 @dataclass(frozen=True)
@@ -135,24 +143,23 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [words(x) for x in batch.column(1).to_pylist()]
-            other = [swapped(x) for x in found]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 pa.array([sorted(at[f] for f in features(x) & at.keys()) for x in found], pa.list_(pa.int32())),
-                pa.array([None if x is None else sorted(at[f] for f in features(x) & at.keys()) for x in other], pa.list_(pa.int32())),
-            ], names=["toxic", "found", "other"])
+                pa.array([[sorted(at[f] for f in features(y) & at.keys()) for y in counterfactuals(x)] for x in found], pa.list_(pa.list_(pa.int32()))),
+            ], names=["toxic", "found", "others"])
 
-    data = sample.mapInArrow(indexed, "toxic int, found array<int>, other array<int>").collect()
+    data = sample.mapInArrow(indexed, "toxic int, found array<int>, others array<array<int>>").collect()
     rows = np.zeros((len(data), len(names) + 1), dtype=np.float32)
     rows[:, -1] = 1
-    changes = np.zeros((sum(r.other is not None for r in data), len(names) + 1), dtype=np.float32)
+    changes = np.zeros((sum(len(r.others) for r in data), len(names) + 1), dtype=np.float32)
     k = 0
     for i, r in enumerate(data):
         rows[i, r.found] = 1
-        if r.other is not None:
+        for other in r.others:
             changes[k] = rows[i]
             changes[k, -1] = 0
-            changes[k, r.other] -= 1
+            changes[k, other] -= 1
             k += 1
     toxic = np.array([r.toxic for r in data], dtype=np.float32)
     importance = np.where(toxic > 0, sizes[1] / taken[1], sizes[0] / taken[0])

@@ -55,6 +55,10 @@ def _record(data: bytes, at: int) -> Record | str:
     if head < 0:
         return "unfinished header"
     lines = data[version.end() : head].decode("utf-8", "replace").split("\r\n")
+    names = [x.partition(":")[0].strip().lower() for x in lines if x[:1] not in (" ", "\t")]
+    once = [x for x in names if x != "warc-concurrent-to"]
+    if not all(":" in x or x[:1] in (" ", "\t") for x in lines) or len(once) != len(set(once)):
+        return "broken header"  # one that was cut short runs on into the next record's
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not fields.get("content-length", "").isdecimal():
         return "no length"
