@@ -21,7 +21,6 @@ from itertools import chain
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,28 +154,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _with_column(
-    df: DataFrame, source: str, name: str, kind: DataType, work_out: Callable[[Codec], Callable], ranks: dict[bytes, int]
-) -> DataFrame:
-    """Adds a column worked out from another by the vocabulary's codec, a few hundred rows at a time."""
+def _with_codec(df: DataFrame, ranks: dict[bytes, int], schema: StructType | str, work: Callable) -> DataFrame:
+    """Runs `work(codec, batch)` over batches of a few hundred rows; a worker keeps its codec."""
     digest = hashlib.sha1()
     for token, rank in ranks.items():
         digest.update(token + b"%d " % rank)
     shared, key = df.sparkSession.sparkContext.broadcast(ranks), digest.hexdigest()
-    df = df.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _CODECS:
             _CODECS[key] = Codec(shared.value)
-        convert = work_out(_CODECS[key])
         for batch in batches:
-            at = batch.schema.get_field_index(source)
             for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                column = convert(part.column(at))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, name])
+                yield work(_CODECS[key], batch.slice(start, 256))
+
+    return df.mapInArrow(run, schema)
+
+
+def _with_column(df: DataFrame, source: str, name: str, kind: DataType, ranks: dict[bytes, int], convert: Callable) -> DataFrame:
+    """Adds a column worked out from another, in place of one of that name."""
+    df = df.drop(name)
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(name, kind)]))
+    def add(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = convert(codec, batch.column(batch.schema.get_field_index(source)).to_pylist())
+        return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
+
+    return _with_codec(df, ranks, StructType([*df.schema.fields, StructField(name, kind)]), add)
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
@@ -185,29 +188,40 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
     A null text counts as empty: it has no ids. Ids are those of the text without special tokens.
     """
 
-    def encode(codec: Codec) -> Callable[[pa.Array], pa.Array]:
-        return lambda texts: pa.array([codec.encode(x or "") for x in texts.to_pylist()], pa.list_(pa.int32()))
+    def encode(codec: Codec, texts: list) -> pa.Array:
+        return pa.array([codec.encode(x or "") for x in texts], pa.list_(pa.int32()))
 
-    return _with_column(docs, text_col, "token_ids", ArrayType(IntegerType()), encode, ranks)
+    return _with_column(docs, text_col, "token_ids", ArrayType(IntegerType()), ranks, encode)
 
 
 def decode_documents(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
     """Adds `decoded` (binary), the bytes that the ids stand for; null ids give no bytes."""
 
-    def decode(codec: Codec) -> Callable[[pa.Array], pa.Array]:
-        return lambda ids: pa.array([codec.decode([] if x is None else x) for x in ids.to_pylist()], pa.binary())
+    def decode(codec: Codec, ids: list) -> pa.Array:
+        return pa.array([codec.decode(x or []) for x in ids], pa.binary())
 
-    return _with_column(docs, ids_col, "decoded", BinaryType(), decode, ranks)
+    return _with_column(docs, ids_col, "decoded", BinaryType(), ranks, decode)
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Token count and digests per document: of its ids, written in decimal, and of the decoded bytes."""
-    coded = decode_documents(encode_documents(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    """Token count and digests per document: of its ids, written in decimal, and of the decoded bytes.
+
+    Texts are encoded and their ids decoded in one pass, so the ids never leave the worker.
+    """
+
+    def digest(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts, of_ids, of_bytes = [], [], []
+        for text in batch.column(1).to_pylist():
+            ids = codec.encode(text or "")
+            counts.append(len(ids))
+            of_ids.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+            of_bytes.append(hashlib.sha256(codec.decode(ids)).hexdigest())
+        columns = [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+        return pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _with_codec(
+        docs.select("doc_id", "text"), ranks, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", digest
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -42,6 +43,8 @@ def test_round_trip_of_null_and_empty_texts(spark, ranks):
     rows = byte_bpe.decode_documents(byte_bpe.encode_documents(_docs(spark, [None, "", "héllo  wörld"]), ranks), ranks).collect()
     assert [bytes(r.decoded).decode() for r in rows] == ["", "", "héllo  wörld"]
     assert byte_bpe.encode_documents(_docs(spark, []), ranks).count() == 0
+    digests = byte_bpe.round_trip(_docs(spark, [None, "héllo"]), ranks).collect()
+    assert digests[0].n_tokens == 0 and digests[1].decoded_sha256 == hashlib.sha256("héllo".encode()).hexdigest()
 
 
 def test_counts_match_a_plain_version(spark):
