@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fuelgrid.sources.store import set_checkpoint_dir
+
 #: Most labelled documents of each class that the model is fitted on, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 4_000
 #: Features kept, those that tell the classes apart best.
@@ -125,6 +127,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, 30.0 if 1 in sizes else -30.0)
+    set_checkpoint_dir(labelled.sparkSession)
     ids = known.select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     chosen = None
     for label in (0, 1):
