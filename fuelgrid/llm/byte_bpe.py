@@ -7,6 +7,9 @@ Each merge queues at most two new pairs; entries made stale by an earlier merge
 they surface. That is O(n log n) for a piece of n bytes, which keeps a text without any white space
 as cheap per byte as prose. Within a bucket the leftmost position comes first, as in the usual
 rescan of the whole piece.
+
+Prose has many short pieces instead. Those that are new in a batch of rows share one such queue, where
+a bucket is merged for all of them at once with numpy.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +29,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces, and longer stretches of text, whose ids a Python worker remembers, in about 250 bytes each.
-#: It forgets them all when there are more; they are then encoded again.
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_STRETCHES = 200_000
+#: Pieces that a Python worker remembers, in about 250 bytes each. With more it forgets them all, and
+#: encodes them again.
+REMEMBERED_PIECES = 600_000
+#: Bytes up to which a piece shares a queue with others.
+SHORT_PIECE = 64
+#: Bytes of rows that a worker converts at once, about.
+BYTES_AT_ONCE = 4 << 20
 
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
@@ -89,55 +96,118 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple([ranks[piece[i : end[i]]] for i in range(n) if end[i]])
 
 
-class _Remembered(dict):
-    """Ids by key, worked out when first asked for."""
+class SharedQueue:
+    """Encodes many short pieces with one rank queue.
 
-    def __init__(self, most: int, work_out: Callable[[str], tuple[int, ...] | None]) -> None:
-        super().__init__()
-        self.most = most
-        self.work_out = work_out
+    No pair reaches over the end of a piece, and each pass over a bucket merges only the leftmost
+    position of every piece. Each piece thus sees its merges in the same order as by itself.
+    """
 
-    def __missing__(self, key: str) -> tuple[int, ...] | None:
-        ids = self.work_out(key)
-        if len(key) < 100:
-            if len(self) >= self.most:
-                self.clear()
-            self[key] = ids
-        return ids
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        pairs = sorted(
+            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        )
+        self.pairs, self.joint = np.array([*pairs, (np.iinfo(np.int64).max, -1)], dtype=np.int64).T.copy()
+
+    def _joint_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of neighbouring parts; -1 for those that aren't in the vocabulary."""
+        wanted = left << 32 | right
+        at = self.pairs.searchsorted(wanted)
+        return np.where(self.pairs[at] == wanted, self.joint[at], -1)
+
+    def encode(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """The token ids of each piece; none may be empty."""
+        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        n = int(ends[-1]) if len(ends) else 0
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        # Position n stands for the border of a piece; its part is in no pair.
+        part = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)], (1 << 31) - 1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends - sizes] = n
+        rank_at = np.append(self._joint_ranks(part[:n], part[after[:n]]), -1)
+
+        order = np.argsort(rank_at, kind="stable")
+        order = order[np.searchsorted(rank_at[order], 0) :]
+        used, starts = np.unique(rank_at[order], return_index=True)
+        buckets = {r: p.tolist() for r, p in zip(used.tolist(), np.split(order, starts[1:]))}
+        leaves: dict[int, int] = {}
+        for rank in buckets:
+            leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
+        top = sum(1 << leaf for leaf in leaves)
+        while top:
+            leaf = (top & -top).bit_length() - 1
+            bits = leaves[leaf]
+            low = bits & -bits
+            rank = leaf << 8 | low.bit_length() - 1
+            leaves[leaf] = bits ^ low
+            if bits == low:
+                top ^= 1 << leaf
+            here = np.array(buckets.pop(rank))
+            here = here[rank_at[here] == rank]
+            if not len(here):
+                continue
+            later = here[:0]
+            if len(here) > 1:
+                here.sort()
+                again = np.append(False, owner[here[1:]] == owner[here[:-1]])
+                here, later = here[~again], here[again]
+            middle = after[here]
+            stop = after[middle]
+            part[here] = rank
+            part[middle] = rank_at[middle] = -1
+            after[here] = stop
+            before[stop] = here
+            left = before[here]
+            fresh = np.concatenate((here, left[left < n]))
+            rank_at[fresh] = found = self._joint_ranks(part[fresh], part[after[fresh]])
+            known = found >= 0
+            for r, i in chain(zip(found[known].tolist(), fresh[known].tolist()), ((rank, i) for i in later.tolist())):
+                if r in buckets:
+                    buckets[r].append(i)
+                else:
+                    buckets[r] = [i]
+                    leaves[r >> 8] = leaves.get(r >> 8, 0) | 1 << (r & 255)
+                    top |= 1 << (r >> 8)
+        kept = part[:n] >= 0
+        ids = part[:n][kept].tolist()
+        stops = np.cumsum(kept)[ends - 1].tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *stops], stops)]
 
 
 class Codec:
-    """Encodes and decodes whole texts with one vocabulary.
-
-    A lone space always starts a new piece, so a text is looked up by its stretches between spaces.
-    Only where white space stands next to a space does the split pattern have to see the whole text.
-    """
+    """Encodes and decodes whole texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = _Remembered(REMEMBERED_PIECES, lambda piece: encode_piece(piece.encode(), ranks))
-        self.stretches = _Remembered(REMEMBERED_STRETCHES, self._stretch)
+        self.ranks = ranks
+        self.queue = SharedQueue(ranks)
+        self.pieces: dict[str, tuple[int, ...]] = {}
         self.bytes_of = {i: token for token, i in ranks.items()}
 
-    def _whole(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
-
-    def _stretch(self, text: str) -> tuple[int, ...] | None:
-        """Ids of a space and the text up to the next one; none if white space touches either space."""
-        if text.isalpha():
-            return self.pieces[" " + text]
-        if text[:-1].isalpha() and not text[-1].isalnum() and not text[-1].isspace():
-            return self.pieces[" " + text[:-1]] + self.pieces[text[-1]]
-        if not text or text[0].isspace() or text[-1].isspace():
-            return None
-        return tuple(self._whole(" " + text))
-
-    def encode(self, text: str) -> list[int]:
-        first, *rest = text.split(" ")
-        found = list(map(self.stretches.__getitem__, rest))
-        if None in found or first[-1:].isspace() or (rest and not first):
-            return self._whole(text)
-        return self._whole(first) + list(chain.from_iterable(found))
+    def encode(self, texts: Iterable[str]) -> list[list[int]]:
+        """The token ids of each text. Short pieces stay remembered for the next call."""
+        texts = [self.split(text) for text in texts]
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        short, long = [], []
+        for piece in set().union(*texts) - self.pieces.keys():
+            data = piece.encode()
+            if data in self.ranks:
+                self.pieces[piece] = (self.ranks[data],)
+            elif len(data) <= SHORT_PIECE:
+                short.append((piece, data))
+            else:
+                long.append(piece)
+                self.pieces[piece] = encode_piece(data, self.ranks)
+        self.pieces.update(zip([piece for piece, _ in short], self.queue.encode([data for _, data in short])))
+        found = [list(chain.from_iterable(map(self.pieces.__getitem__, pieces))) for pieces in texts]
+        for piece in long:
+            del self.pieces[piece]
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -147,7 +217,6 @@ class Codec:
 _CODECS: dict[str, Codec] = {}
 
 
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """The merge ranks of a vocabulary file: a line per token, its bytes in base64 and its rank."""
     with open(path, "rb") as lines:
@@ -155,7 +224,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _with_codec(df: DataFrame, ranks: dict[bytes, int], schema: StructType | str, work: Callable) -> DataFrame:
-    """Runs `work(codec, batch)` over batches of a few hundred rows; a worker keeps its codec."""
+    """Runs `work(codec, batch)` over batches of bounded size; a worker keeps its codec."""
     digest = hashlib.sha1()
     for token, rank in ranks.items():
         digest.update(token + b"%d " % rank)
@@ -165,8 +234,9 @@ def _with_codec(df: DataFrame, ranks: dict[bytes, int], schema: StructType | str
         if key not in _CODECS:
             _CODECS[key] = Codec(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                yield work(_CODECS[key], batch.slice(start, 256))
+            rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(batch.nbytes, 1))
+            for start in range(0, batch.num_rows, rows):
+                yield work(_CODECS[key], batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 
@@ -189,7 +259,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
     """
 
     def encode(codec: Codec, texts: list) -> pa.Array:
-        return pa.array([codec.encode(x or "") for x in texts], pa.list_(pa.int32()))
+        return pa.array(codec.encode(x or "" for x in texts), pa.list_(pa.int32()))
 
     return _with_column(docs, text_col, "token_ids", ArrayType(IntegerType()), ranks, encode)
 
@@ -211,8 +281,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def digest(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, of_ids, of_bytes = [], [], []
-        for text in batch.column(1).to_pylist():
-            ids = codec.encode(text or "")
+        for ids in codec.encode(x or "" for x in batch.column(1).to_pylist()):
             counts.append(len(ids))
             of_ids.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
             of_bytes.append(hashlib.sha256(codec.decode(ids)).hexdigest())

@@ -34,9 +34,12 @@ def test_tokens_equal_the_tokenizer_library(ranks):
     rng = random.Random(2)
     texts = ["".join(rng.choice(" aab\x1c\x85  \n\t'sé漢😀1½_ßxyzthe.") for _ in range(rng.randrange(50))) for _ in range(3000)]
     for text in [*texts, "a" * 5000, "ab" * 3000, "".join(rng.choice("abcde") for _ in range(20000))]:
-        ids = codec.encode(text)
+        ids = codec.encode([text])[0]
         assert ids == plain.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
+    # Short pieces share a queue; each must come out as by itself.
+    pieces = [b"a" * n for n in range(1, 65)] + [bytes([n % 256, 97, 98, n % 7]) * 3 for n in range(500)]
+    assert codec.queue.encode(pieces) == [byte_bpe.encode_piece(p, ranks) for p in pieces]
 
 
 def test_round_trip_of_null_and_empty_texts(spark, ranks):
