@@ -84,8 +84,8 @@ def _lev(a: str, b: str) -> int:
 
 
 def test_within_edit_distance_matches_brute_force(spark):
-    left = ["SAPA", "DOGAZE", "FESACI", "NEGA", "A", "", "SESE BRASIL", "ÇÃO"]
-    right = ["SAPO", "DOGAZ", "FESAC", "NEGRA", "B", "SESE BRAZIL", "CAO", "XYZW", "AB"]
+    left = ["SAPA", "DOGAZE", "FESACI", "NEGA", "A", "", "SESE BRASIL", "ÇÃO", "AB" * 1000]
+    right = ["SAPO", "DOGAZ", "FESAC", "NEGRA", "B", "SESE BRAZIL", "CAO", "XYZW", "AB", "", "B" + "AB" * 999]
     ldf = spark.createDataFrame([(x,) for x in left], "l string")
     rdf = spark.createDataFrame([(x,) for x in right], "r string")
     got = {(r.l, r.r, r.distance) for r in within_edit_distance(ldf, "l", rdf, "r", 2).collect()}
