@@ -1,9 +1,9 @@
 """Publishing: conform the model to the serving schema, check it, then replace all
 serving tables at once or none.
 
-Serving tables are written as a new numbered version of all six tables; a one-row
-pointer naming the live version is written last. Readers follow the pointer, so a stop
-mid-way leaves the previous version live and untouched.
+Serving tables are written as a new numbered version of all six tables; a row naming that
+version is appended last. Readers use the newest version named, so a stop mid-way leaves the
+previous version live and untouched.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fuelgrid.plans import quality
 from fuelgrid.sources.store import TableStore
@@ -115,14 +114,18 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def live_version(store: TableStore) -> int:
-    try:
-        return int(store.read("serving", "_live").first()["version"])
-    except AnalysisException:
+    """The newest version whose tables are all written; 0 before the first."""
+    if not store.has("serving", "_live"):
         return 0
+    return store.read("serving", "_live").agg(F.max("version")).first()[0] or 0
 
 
 def publish_tables(spark: SparkSession, model_tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Checks the model and, only if every check passes, publishes all six tables."""
+    """Checks the model and, only if every check passes, publishes all six tables.
+
+    The model is stored first, so that it's worked out once and the rows checked are those published.
+    """
+    model_tables = {name: store.write(df, "checked", name) for name, df in model_tables.items()}
     bad = {r.table_name: r.violations for r in violations(model_tables).collect()}
     counts = {name: df.count() for name, df in model_tables.items()}
     ok = all(v == 0 for v in bad.values())
@@ -131,7 +134,7 @@ def publish_tables(spark: SparkSession, model_tables: dict[str, DataFrame], stor
         for name, df in conform(model_tables).items():
             store.write(df, "serving", f"v{version:06d}/{name}")
         pointer = spark.createDataFrame([(version,)], "version long")
-        store.write(pointer, "serving", "_live")
+        store.append(pointer, "serving", "_live")
     rows = [(name, counts[name], int(bad.get(name, 0)), ok) for name in quality.SERVING_SCHEMA]
     return spark.createDataFrame(rows, "table_name string, row_count long, violations long, published boolean")
 

@@ -1,8 +1,9 @@
 """Layered table storage: raw, interim, model and serving tables as Parquet folders.
 
 A ``TableStore`` writes each table whole with ``mode("overwrite")`` and reads it back, so
-every stage replaces its earlier output and a rerun after a failure starts clean. Spark's
-commit protocol makes each write all-or-nothing per table even when executors are lost.
+every stage replaces its earlier output and a rerun after a failure starts clean. Lost executors
+leave no partial rows, but an overwrite first deletes the old table: a job that stops during it
+leaves none until it is run again. What must stay readable is appended instead.
 """
 
 from __future__ import annotations
@@ -70,6 +71,10 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Adds rows to a table; those already there stay readable throughout."""
+        df.write.mode("append").parquet(self.path(layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

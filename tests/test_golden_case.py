@@ -7,9 +7,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from fuelgrid.plans import analytics
+from fuelgrid.plans import analytics, publish
 from fuelgrid.plans.warehouse import Model, Raw
+from fuelgrid.sources.store import TableStore
 from tests.builders import raw_frame
 
 A, B, C, D = "11222333000181", "22333444000102", "33444555000103", "44555666000104"
@@ -107,3 +109,31 @@ def test_market_vs_capacity(golden):
     assert sorted(tuple(r) for r in compat.collect()) == [("Alfa", "Nordeste", 12, 0.0), ("Alfa", "Sudeste", 12, 1800.0)]
     by_region = analytics.market_by_region(m)
     assert sorted(tuple(r) for r in by_region.collect()) == [("Nordeste", 12), ("Sudeste", 12)]
+
+
+def test_publishing_replaces_all_tables_or_none(spark, golden, work_dir, monkeypatch):
+    store = TableStore(spark, work_dir)
+    states = F.explode(F.array(*map(F.lit, ("SP", "BA", "RS", "PR", "RJ"))))
+    tables = golden.tables() | {"dim_populacao_uf": golden.dim_populacao_uf.withColumn("uf", states)}
+    good = {name: store.write(df, "given", name) for name, df in tables.items()}
+    done = publish.publish_tables(spark, good, store).collect()
+    assert all(r.published and r.violations == 0 for r in done) and len(done) == 6
+    assert publish.live_version(store) == 1
+    assert publish.serving_table(store, "dim_postos").count() == 34
+
+    twice = good["dim_postos"].unionAll(good["dim_postos"].limit(1))
+    refused = {r.table_name: r for r in publish.publish_tables(spark, good | {"dim_postos": twice}, store).collect()}
+    assert refused["dim_postos"].violations > 0 and not any(r.published for r in refused.values())
+    assert publish.live_version(store) == 1
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(TableStore, "append", stop)
+    with pytest.raises(InterruptedError):
+        publish.publish_tables(spark, good, store)
+    monkeypatch.undo()
+    assert publish.live_version(store) == 1
+    assert publish.serving_table(store, "dim_postos").count() == 34
+    publish.publish_tables(spark, good, store)
+    assert publish.live_version(store) == 2
