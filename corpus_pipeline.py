@@ -22,8 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that a quality rule rejects; a text without words is rejected too."""
-    rules = quality.prose_rules()
+    """Drops documents that a quality rule rejects, repetitive ones included, and texts without words.
+
+    Other short texts stay: many of them are sound.
+    """
+    rules = quality.prose_rules() | quality.repetition_rule()
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return docs.where(has_words & quality.passes(rules, quality.order_rules(docs, rules)))
 

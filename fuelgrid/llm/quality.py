@@ -105,6 +105,17 @@ def prose_rules(text_col: str = "text") -> dict[str, Column]:
     }
 
 
+def repetition_rule(text_col: str = "text") -> dict[str, Column]:
+    """Rejects texts of 50 words or more, over half of which lie in repeated windows of three.
+
+    Shorter texts are left to the caller's checks of length.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    words = F.filter(F.split(text, _SPACE + "+"), lambda w: w != "")
+    repeats = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: 100 * _repeated_words(h) > 50 * F.size(h))
+    return {"repeated words": (F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) >= 50) & repeats}
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every row: base_failed (too short or repetitive) and kept."""
     docs = docs.select("doc_id", "text")
