@@ -32,10 +32,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, that with the smallest id."""
-    groups = ngram_join.similar_documents(docs.select("doc_id", "text"))
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, that with the smallest id; null ids come last.
+
+    Ids may be repeated or null, so rows are told apart by a number, which is stored to stay the same.
+    """
+    rows = run_store(spark).write(docs.withColumn("row", F.monotonically_increasing_id()), "corpus", "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = ngram_join.similar_documents(rows.select(key.alias("key"), "text"), id_col="key")
+    others = groups.where("key != component_id").select("key.row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -14,3 +14,12 @@ def test_repetitive_texts_are_dropped_and_short_ones_kept(spark):
     rows = [(1, varied), (2, "we sell the best tea " * 12), (3, "a short and sound text"), (4, "so it goes " * 4), (5, " \n"), (6, None)]
     kept = corpus_pipeline.drop_poor(spark, _docs(spark, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Ids are repeated and missing on purpose."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "market", "letter"))
+    rows = [(5, one), (5, one), (3, two), (7, two), (7, three), (None, one), (None, "only here"), (None, None), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, _docs(spark, rows), "").collect()
+    want = [(5, one), (3, two), (7, three), (None, "only here"), (None, None), (None, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(want, key=str)
