@@ -81,6 +81,25 @@ def test_licence_notices(spark):
 
 
 def test_url_rules(spark):
+def test_each_standard_notice_is_its_own_licence():
+    known = licences.standard_templates()
+    templates = licences.Templates(known)
+    assert {"BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "CC0-1.0", "Unlicense"} <= set(known)
+    for name, texts in known.items():
+        for text in texts:
+            assert set(templates.scan(text)) == {name}, text[:200]
+
+
+def test_notices_among_other_words_and_across_paragraphs():
+    """Made-up texts around real notices."""
+    templates = licences.Templates(licences.standard_templates())
+    assert templates.scan("(c) 2021 Jane Doe. Licensed under CC BY 4.0.") == {"CC-BY-4.0": 1}
+    assert templates.scan("Some words about rivers. Released under the MIT License. Licensed under CC BY-SA 4.0.") == {"MIT": 1, "CC-BY-SA-4.0": 1}
+    own = licences.Templates({"own": ["Take this text home.\n\nBring it back on Monday morning."]})
+    assert own.scan("Take this text home.\n\nBring it back on Monday.") == {"own": pytest.approx(16 / 17)}
+    assert not own.scan("Take this home.\n\nWrite on Monday morning.")
+
+
     urls = [None, "", "no-scheme.net/x", "http://A.NET/", "http://a.net", "https://www.example.net/en/1?q", "https://badexample.net/en/1",
             "ftp://x.org/fr/a#b", "http://example.com/den/", "http://example.com/de/?x", "http://a.net/"]
     rules = spark.createDataFrame([(*r, 0) for r in url_filter.RULES], "entry string, verdict string, rank int")
