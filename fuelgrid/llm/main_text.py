@@ -2,7 +2,8 @@
 
 The first pass decides the clear cases: menus, adverts and other parts that the markup names, blocks
 made of links, and running text, which is long or rich in stop words. The second lets the short blocks
-in between take the label of the nearest decided block. Where a page marks its article, only blocks of
+in between take the label of the nearest decided block. Stop words are known for four languages; where
+a page is in another, its long blocks are judged by length and links alone. Where a page marks its article, only blocks of
 the article can be text, and an undecided one among them is.
 """
 
@@ -37,11 +38,16 @@ a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label
 strong sub sup time tt u var wbr
 """.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NAMED_APART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|"
-    r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
-)
+#: Whole class names, ids and roles of parts that aren't text.
+_NAMED_APART = frozenset("""
+ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
+masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored
+subscribe toolbar widget
+""".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_LATIN = re.compile("[A-Za-z\u00c0-\u024f\u1e00-\u1eff]")
+#: Chinese, Japanese and Korean characters, which count as two: they say more than a letter does.
+_WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 class _Blocks(HTMLParser):
@@ -64,7 +70,16 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, *self.state()[1:]))
         self.parts, self.linked = [], 0
 
+    def end_head(self, anywhere: bool = False) -> None:
+        """Closes a head whose end tag was left out: the innermost element, or one `anywhere`."""
+        for i in range(0 if anywhere else max(0, len(self.open) - 1), len(self.open)):
+            if self.open[i][0] == "head":
+                del self.open[i:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head(tag == "body")
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -77,7 +92,7 @@ class _Blocks(HTMLParser):
         skipped, apart, article = self.state()
         if tag in _ARTICLE and not article:
             skipped, apart, article = False, False, True
-        named = any(k in ("class", "id", "role") and v and _NAMED_APART.search(v) for k, v in attrs) and tag not in ("html", "body", *_ARTICLE)
+        named = any(k in ("class", "id", "role") and v and not _NAMED_APART.isdisjoint(v.lower().split()) for k, v in attrs) and tag not in ("html", "body", *_ARTICLE)
         self.open.append((tag, skipped or tag in _SKIPPED, apart or named or (tag in _APART), article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,6 +112,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if self.state()[0]:
             return
         self.parts.append(data)
@@ -104,19 +121,47 @@ class _Blocks(HTMLParser):
             self.linked += len(data)
 
 
-def _first_label(text: str, linked: int, apart: bool, article: bool, marked: bool) -> bool | None:
-    """Whether a block is text, if it can be told from the block alone."""
-    if apart or (marked and not article) or linked > LINK_SHARE * len(text):
-        return False
+def _is_long(text: str) -> bool:
+    return len(text) >= LONG_CHARS or (not text.isascii() and len(text) + len(_WIDE.findall(text)) >= LONG_CHARS)
+
+
+def _stop_words(text: str) -> tuple[int, int]:
+    """The number of stop words and of all words."""
     words = text.lower().split()
-    stops = sum([w.strip(".,;:!?#$%&*|()\"'") in STOP_WORDS for w in words]) / len(words)
-    if len(text) >= LONG_CHARS and (article or stops >= STOP_WORD_SHARE / 2):
-        return True
-    if len(text) >= SHORT_CHARS and stops >= STOP_WORD_SHARE:
-        return True
-    if len(text) >= LONG_CHARS:
-        return False
-    return None
+    return sum([w.strip(".,;:!?#$%&*|()\"'") in STOP_WORDS for w in words]), len(words)
+
+
+def _first_labels(blocks: list[tuple[str, int, bool, bool]]) -> list[bool | None]:
+    """Whether each block is text, where it can be told without its neighbours."""
+    marked = any(b[3] for b in blocks)
+    labels: list[bool | None] = []
+    unclear, known = [], 0
+    for i, (text, linked, apart, article) in enumerate(blocks):
+        if apart or (marked and not article) or linked > LINK_SHARE * len(text):
+            labels.append(False)
+            continue
+        stops, words = _stop_words(text)
+        long = _is_long(text)
+        if long and (article or stops >= STOP_WORD_SHARE / 2 * words):
+            labels.append(True)
+        elif len(text) >= SHORT_CHARS and stops >= STOP_WORD_SHARE * words:
+            labels.append(True)
+        else:
+            labels.append(False if long else None)
+            if long:
+                unclear.append(i)
+            continue
+        known += len(text)
+    # Where most text has the stop words, a long block without them is a list, unless its script is another.
+    other = known < sum(len(blocks[i][0]) for i in unclear)
+    for i in unclear:
+        labels[i] = other or _other_script(blocks[i][0])
+    return labels
+
+
+def _other_script(text: str) -> bool:
+    """Whether most letters aren't Latin."""
+    return not text.isascii() and 2 * len(_LATIN.findall(text)) < sum(map(str.isalpha, text))
 
 
 def main_text(html: str | None) -> str:
@@ -125,8 +170,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    marked = any(b[3] for b in parser.blocks)
-    labels = [_first_label(*b, marked) for b in parser.blocks]
+    labels = _first_labels(parser.blocks)
     decided = [i for i, x in enumerate(labels) if x is not None]
     kept, k = [], 0
     for i, (block, label) in enumerate(zip(parser.blocks, labels)):

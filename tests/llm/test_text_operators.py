@@ -147,6 +147,29 @@ def _record(kind, text):
 def test_records_behind_damage_are_recovered(pack):
     """The second record is cut short on purpose."""
     records = [pack(_record("response", f"page {i} WARC/1.1 \r\n\r\n")) for i in range(4)]
+ENGLISH = "It is the story of a town by the sea that was known for its light and for the boats in the harbour. " * 2
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><p>{}</p></div>", "<div class='page no-sidebar'><p>{}</p><div class='box sidebar'>Apart</div></div>",
+    "<html><head><title>T</title><body><p>{}</p>", "<html><head><title>T</title><p>{}</p>", "<head><meta charset=utf-8><noscript><img></noscript><body>{}",
+])
+def test_wrappers_and_open_heads_keep_their_text(page):
+    assert main_text.main_text(page.format(ENGLISH)) == ENGLISH.strip()
+
+
+@pytest.mark.parametrize("text", [
+    "Город у моря был известен своим светом и лодками в гавани, а его жители много лет рассказывали об этом гостям. " * 2,
+    "这座海边的小城以灯光和港口里的船只闻名，居民们多年来一直向客人讲述它的故事。" * 3,
+    "كانت المدينة الساحلية معروفة بضوئها وبالقوارب في مينائها، وكان سكانها يروون قصتها للضيوف منذ سنوات. " * 2,
+    "Miasto nad morzem było znane ze swojego światła oraz łodzi w porcie, więc mieszkańcy opowiadali gościom jego historię. " * 2,
+])
+def test_articles_in_other_languages_are_kept(text):
+    links = "<p>" + "<a href=x>Kontakt</a> " * 30 + "</p>"
+    assert main_text.main_text(f"{links}<p>{text}</p><p>We use cookies for the good of the site and of all who come to it.</p>").startswith(text.strip())
+    assert main_text.main_text(f"<p>{ENGLISH}</p><p>{'Lamps Chairs Tables ' * 8}</p>") == ENGLISH.strip()
+
+
     broken = records[1][: len(records[1]) // 2]
     found = list(warc.salvage(records[0] + broken + records[2] + records[3]))
     assert [r.payload and r.payload[:6] for r in found] == [b"page 0", None, b"page 2", b"page 3"]
