@@ -112,6 +112,14 @@ def test_notices_among_other_words_and_across_paragraphs():
 
 
 def test_shards_are_even_and_whole(spark):
+def test_home_pages_without_a_slash_are_listed(spark):
+    urls = ["https://free-bets.example.org", "https://free-bets.example.org?x=1", "https://a.free-bets.example.org/x", "https://example.org", "https://", None]
+    listing = spark.createDataFrame([("free-bets.example.org/", "block", 1), ("org/", "allow", 0)], "entry string, verdict string, rank int")
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.path, r.match and r.match.verdict) for r in url_filter.judge_urls(rows, listing).collect()}
+    assert got == {0: ("", "block"), 1: ("", "block"), 2: ("/x", "allow"), 3: ("", None), 4: ("", None), 5: ("", None)}
+
+
     rng = random.Random(6)
     texts = ["copy " * 30] * 700 + [None, ""] + ["w" * rng.randrange(2000) for _ in range(1500)]
     rows = sharding.shard_documents(_docs(spark, texts), shards=8).collect()
