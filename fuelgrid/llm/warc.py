@@ -2,13 +2,14 @@
 
 Spark's text source writes the records, so archives can go to any file system that it knows, and its
 commit protocol leaves no partial archive behind. The reader checks each record: its version line,
-header, length, end and payload digest. After a failed check it looks for the next gzip member or
+header, length, end and SHA-1 digests. After a failed check it looks for the next gzip member or
 version line from which a whole record can be read, goes on there, and reports the bytes between as a
-gap.
+gap. Of a damaged gzip member, the records before the damage are read.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -26,6 +27,9 @@ LEAST_REVISIT = 1_000
 #: Records per archive file; a file is read whole by one task.
 RECORDS_PER_FILE = 2_000
 
+#: Bytes of a gzip member that are decompressed at once.
+STEP = 1 << 16
+
 _END = b"\r\n\r\n"
 _MAGIC = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
@@ -46,6 +50,15 @@ class Record:
     payload: bytes | None = None
 
 
+def _differs(digest: str, payload: bytes) -> bool:
+    """Whether a SHA-1 digest, in hex or base32, is that of other bytes; other methods aren't checked."""
+    method, _, value = digest.partition(":")
+    if method.strip().lower() != "sha1" or len(value) not in (32, 40):
+        return False
+    found = hashlib.sha1(payload).digest()
+    return value.upper() != (found.hex().upper() if len(value) == 40 else base64.b32encode(found).decode())
+
+
 def _record(data: bytes, at: int) -> Record | str:
     """The record that starts at a version line, or what is wrong with it."""
     version = _VERSION.match(data, at)
@@ -67,9 +80,8 @@ def _record(data: bytes, at: int) -> Record | str:
     if data[stop : stop + len(_END)] != _END:
         return "wrong length"
     payload = data[start:stop]
-    method, _, digest = fields.get("warc-payload-digest", "").partition(":")
     plain = fields.get("warc-type") != "revisit" and not fields.get("content-type", "").startswith("application/http")
-    if plain and method == "sha1" and len(digest) == 40 and hashlib.sha1(payload).hexdigest() != digest.lower():
+    if _differs(fields.get("warc-block-digest", ""), payload) or plain and _differs(fields.get("warc-payload-digest", ""), payload):
         return "wrong digest"
     return Record(at, stop + len(_END) - at, None, fields, payload)
 
@@ -90,39 +102,59 @@ def _plain_records(data: bytes) -> Iterator[Record]:
         yield Record(start, at - start, problem)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """A gzip member's content and where it ends."""
-    unzip = zlib.decompressobj(31)
-    try:
-        content = unzip.decompress(data[at:] if at else data)
-    except zlib.error:
-        return "broken member"
-    return (content, len(data) - len(unzip.unused_data)) if unzip.eof else "unfinished member"
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """A gzip member's content, where reading it ended, and what is wrong with it.
+
+    Of a damaged member, the content is what came out before the damage.
+    """
+    view, unzip, parts = memoryview(data), zlib.decompressobj(31), []
+    while at < len(data) and not unzip.eof:
+        before, step = unzip.copy(), view[at : at + STEP]
+        try:
+            parts.append(unzip.decompress(step))
+        except zlib.error:
+            # The failed call gave nothing; byte by byte, all up to the damage comes out.
+            try:
+                for i in range(len(step)):
+                    parts.append(before.decompress(step[i : i + 1]))
+                    at += 1
+            except zlib.error:
+                pass
+            return b"".join(parts), at, "broken member"
+        at += len(step) - len(unzip.unused_data)
+    return b"".join(parts), at, None if unzip.eof else "unfinished member"
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """All records that can be read from an archive, plain or gzipped, and the gaps between them.
 
-    Offsets in a gzipped archive are those of the record's member.
+    Offsets in a gzipped archive are those of the record's member. A damaged member yields the whole
+    records before the damage, then a gap with the member's offset.
     """
     if not data.startswith(_MAGIC) and (_MAGIC not in data or _VERSION.search(data)):
         yield from _plain_records(data)
         return
-    at = 0
+    at, gap = 0, None
     while at < len(data):
-        found = _member(data, at)
-        if isinstance(found, str):
-            start, problem = at, found
-            while isinstance(found, str):
-                at = data.find(_MAGIC, at + 1)
-                at = len(data) if at < 0 else at
-                found = _member(data, at) if at < len(data) else None
-            yield Record(start, at - start, problem)
-            continue
-        content, end = found
-        for record in _plain_records(content):
+        content, end, problem = _member(data, at)
+        records = _plain_records(content)
+        if problem:
+            records = (r for r in records if not r.problem)
+        for record in records:
+            if gap:
+                yield Record(gap[0], at - gap[0], gap[1])
+                gap = None
             yield Record(at, end - at, record.problem, record.fields, record.payload)
+        if problem:
+            gap = gap or (at, problem)
+            end = data.find(_MAGIC, at + 1)
+            end = len(data) if end < 0 else end
+        elif gap:  # an empty member
+            yield Record(gap[0], at - gap[0], gap[1])
+            gap = None
         at = end
+    if gap:
+        yield Record(gap[0], len(data) - gap[0], gap[1])
 
 
 def _row(file: str, r: Record) -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -80,7 +81,6 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in licences.find_licences(_docs(spark, texts)).collect()} == {(2, "MIT"), (4, "Apache-2.0")}
 
 
-def test_url_rules(spark):
 def test_each_standard_notice_is_its_own_licence():
     known = licences.standard_templates()
     templates = licences.Templates(known)
@@ -100,6 +100,7 @@ def test_notices_among_other_words_and_across_paragraphs():
     assert not own.scan("Take this home.\n\nWrite on Monday morning.")
 
 
+def test_url_rules(spark):
     urls = [None, "", "no-scheme.net/x", "http://A.NET/", "http://a.net", "https://www.example.net/en/1?q", "https://badexample.net/en/1",
             "ftp://x.org/fr/a#b", "http://example.com/den/", "http://example.com/de/?x", "http://a.net/"]
     rules = spark.createDataFrame([(*r, 0) for r in url_filter.RULES], "entry string, verdict string, rank int")
@@ -111,7 +112,6 @@ def test_notices_among_other_words_and_across_paragraphs():
     }
 
 
-def test_shards_are_even_and_whole(spark):
 def test_home_pages_without_a_slash_are_listed(spark):
     urls = ["https://free-bets.example.org", "https://free-bets.example.org?x=1", "https://a.free-bets.example.org/x", "https://example.org", "https://", None]
     listing = spark.createDataFrame([("free-bets.example.org/", "block", 1), ("org/", "allow", 0)], "entry string, verdict string, rank int")
@@ -120,6 +120,7 @@ def test_home_pages_without_a_slash_are_listed(spark):
     assert got == {0: ("", "block"), 1: ("", "block"), 2: ("/x", "allow"), 3: ("", None), 4: ("", None), 5: ("", None)}
 
 
+def test_shards_are_even_and_whole(spark):
     rng = random.Random(6)
     texts = ["copy " * 30] * 700 + [None, ""] + ["w" * rng.randrange(2000) for _ in range(1500)]
     rows = sharding.shard_documents(_docs(spark, texts), shards=8).collect()
@@ -146,15 +147,6 @@ def test_main_text_of_marked_and_plain_pages():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p>") == ""
 
 
-def _record(kind, text):
-    body = text.encode()
-    return b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind.encode(), len(body), body)
-
-
-@pytest.mark.parametrize("pack", [bytes, gzip.compress])
-def test_records_behind_damage_are_recovered(pack):
-    """The second record is cut short on purpose."""
-    records = [pack(_record("response", f"page {i} WARC/1.1 \r\n\r\n")) for i in range(4)]
 ENGLISH = "It is the story of a town by the sea that was known for its light and for the boats in the harbour. " * 2
 
 
@@ -178,12 +170,42 @@ def test_articles_in_other_languages_are_kept(text):
     assert main_text.main_text(f"<p>{ENGLISH}</p><p>{'Lamps Chairs Tables ' * 8}</p>") == ENGLISH.strip()
 
 
+def _record(kind, text):
+    body = text.encode()
+    return b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind.encode(), len(body), body)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_records_behind_damage_are_recovered(pack):
+    """The second record is cut short on purpose."""
+    records = [pack(_record("response", f"page {i} WARC/1.1 \r\n\r\n")) for i in range(4)]
     broken = records[1][: len(records[1]) // 2]
     found = list(warc.salvage(records[0] + broken + records[2] + records[3]))
     assert [r.payload and r.payload[:6] for r in found] == [b"page 0", None, b"page 2", b"page 3"]
     assert (found[1].offset, found[1].length) == (len(records[0]), len(broken))
 
 
+def test_records_before_damage_in_a_member_are_read():
+    """One member holds all records; it is cut short, or damaged, on purpose."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(3000)) for _ in range(100)]
+    whole = gzip.compress(b"".join(_record("response", t) for t in texts))
+    at = len(whole) * 9 // 10
+    for data in (whole[:at], whole[:at] + b"\xff" * 50 + whole[at + 50 :], whole[:-8] + bytes(8)):
+        *found, gap = warc.salvage(data)
+        assert [r.payload.decode() for r in found] == texts[: len(found)] and len(found) >= 85
+        assert gap.problem and (gap.offset, gap.length) == (0, len(data))
+
+
+def test_digests_in_base32_are_verified():
+    body = b"some text"
+    digest = base64.b32encode(hashlib.sha1(body).digest())
+    for name in (b"Payload", b"Block"):
+        record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-%s-Digest: sha1:%s\r\nContent-Length: 9\r\n\r\n%s\r\n\r\n"
+        assert [r.problem for r in warc.salvage(record % (name, digest, body))] == [None]
+        assert [r.problem for r in warc.salvage(record % (name, digest, b"same size"))] == ["wrong digest"]
+
+
 def test_equal_pages_are_archived_once(spark):
     big = "<p>é" * 400
     pages = [(1, "u", big), (2, None, big), (3, "a\r\nb", "small"), (4, "u", "small"), (5, "u", None), (5, "u", None), (9, "u", big + "\r\n\r\nWARC/1.1\r\n")]
