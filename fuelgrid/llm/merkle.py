@@ -11,7 +11,6 @@ Rows are numbered by sorted ranges, so a group that holds most rows is spread ov
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
