@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from fuelgrid.functions.text import null_tokens_to_null
 
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DMY_STRICT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# `\z` is the very end of the text; `$` would also match before a final line break.
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DMY_STRICT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_date_dmy(c: Column) -> Column:

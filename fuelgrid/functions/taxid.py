@@ -40,7 +40,7 @@ def clean_tax_id(c: Column, compat: bool = False) -> Column:
     if not compat:
         fits = fits & ~_scientific(raw)
     padded = F.when(fits, F.lpad(digits, 14, "0"))
-    return F.when(~padded.rlike(r"^([0-9])\1{13}$"), padded)
+    return F.when(~padded.rlike(r"^([0-9])\1{13}\z"), padded)
 
 
 def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
@@ -56,7 +56,7 @@ def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
 def tax_id_check_digits_ok(d: Column) -> Column:
     """True when both check digits of a 14-digit tax id hold; null for other input."""
     return F.when(
-        d.rlike("^[0-9]{14}$"),
+        d.rlike(r"^[0-9]{14}\z"),
         (_check_digit(d, FIRST_CHECK_WEIGHTS) == F.substring(d, 13, 1).cast("int"))
         & (_check_digit(d, SECOND_CHECK_WEIGHTS) == F.substring(d, 14, 1).cast("int")),
     )
@@ -102,7 +102,7 @@ def tax_id_outcome(c: Column) -> Column:
         .when(_scientific(raw), F.lit("scientific"))
         .when(digits == "", F.lit("no_digits"))
         .when(F.length(digits) > 14, F.lit("too_long"))
-        .when(padded.rlike(r"^([0-9])\1{13}$"), F.lit("one_digit"))
+        .when(padded.rlike(r"^([0-9])\1{13}\z"), F.lit("one_digit"))
         .when(~tax_id_check_digits_ok(padded), F.lit("bad_check"))
         .otherwise(F.lit("valid"))
     )

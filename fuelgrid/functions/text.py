@@ -6,6 +6,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,11 +64,21 @@ _FOLD_TO = (
     "UuUuUuUuUuUuWwYyYZzZzZzs"
 )
 
+# Accented letters of Latin Extended-B and Latin Extended Additional: the letter without its marks.
+_BEYOND = {
+    chr(code): unicodedata.normalize("NFD", chr(code))[0]
+    for code in (*range(0x0180, 0x0250), *range(0x1E00, 0x1F00))
+    if unicodedata.normalize("NFD", chr(code))[0].isascii()
+}
+_FOLD_FROM += "".join(_BEYOND)
+_FOLD_TO += "".join(_BEYOND.values())
+
 # Letters and signs that transliterate to more than one ASCII character.
 _MULTI = (
     ("Æ", "AE"),
     ("æ", "ae"),
     ("ß", "ss"),
+    ("ẞ", "SS"),
     ("Þ", "TH"),
     ("þ", "th"),
     ("Ĳ", "IJ"),

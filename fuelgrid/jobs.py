@@ -51,37 +51,39 @@ def _model(spark: SparkSession, source_dir: str) -> Model:
 
 # Extract steps --------------------------------------------------------------------
 
+def _write(spark: SparkSession, source_dir: str, layer: str, name: str, build, *inputs: DataFrame) -> DataFrame:
+    return wh.write_step(store_for_source(spark, source_dir), layer, name, build, *inputs)
+
+
 def extract_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the station register and writes the interim station table."""
-    df = extract.clean_stations(read_raw(spark, source_dir, "station_registry"))
-    stored = store_for_source(spark, source_dir).write(df, "interim", "postos")
-    return stored.select(*STATIONS_COLUMNS)
+    raw = read_raw(spark, source_dir, "station_registry")
+    return _write(spark, source_dir, "interim", "postos", extract.clean_stations, raw).select(*STATIONS_COLUMNS)
 
 
 def extract_distributors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the distributor report and writes the interim distributor table."""
-    df = extract.clean_distributors(read_raw(spark, source_dir, "distributor_registry"))
-    stored = store_for_source(spark, source_dir).write(df, "interim", "distribuidores")
+    raw = read_raw(spark, source_dir, "distributor_registry")
+    stored = _write(spark, source_dir, "interim", "distribuidores", extract.clean_distributors, raw)
     return stored.select(*DISTRIBUTORS_COLUMNS)
 
 
 def extract_tanks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collapses the tank snapshots to current tanks and writes the interim tank table."""
-    df = extract.clean_tanks(read_raw(spark, source_dir, "tank_snapshots"))
-    stored = store_for_source(spark, source_dir).write(df, "interim", "tancagem")
-    return stored.select(*TANKS_COLUMNS)
+    raw = read_raw(spark, source_dir, "tank_snapshots")
+    return _write(spark, source_dir, "interim", "tancagem", extract.clean_tanks, raw).select(*TANKS_COLUMNS)
 
 
 def extract_station_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the station-product export and writes the interim station-product table."""
-    df = extract.clean_station_products(read_raw(spark, source_dir, "station_products"))
-    return store_for_source(spark, source_dir).write(df, "interim", "simp_postos")
+    raw = read_raw(spark, source_dir, "station_products")
+    return _write(spark, source_dir, "interim", "simp_postos", extract.clean_station_products, raw)
 
 
 def extract_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turns the population report into the 27-row state table and writes it."""
-    df = extract.clean_population(read_raw(spark, source_dir, "population_report"))
-    return store_for_source(spark, source_dir).write(df, "interim", "populacao")
+    raw = read_raw(spark, source_dir, "population_report")
+    return _write(spark, source_dir, "interim", "populacao", extract.clean_population, raw)
 
 
 # Model steps ----------------------------------------------------------------------
@@ -89,36 +91,36 @@ def extract_population(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_dim_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and writes the station dimension."""
     interim = Interim.from_raw(Raw.read(spark, source_dir))
-    df = model.build_dim_stations(interim.postos, interim.simp_postos)
-    return store_for_source(spark, source_dir).write(df, "model", "dim_postos").select(
-        *DIM_STATIONS_COLUMNS
-    )
+    return _write(
+        spark, source_dir, "model", "dim_postos", model.build_dim_stations, interim.postos, interim.simp_postos
+    ).select(*DIM_STATIONS_COLUMNS)
 
 
 def build_dim_distributors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and writes the distributor dimension."""
     interim = extract.clean_distributors(read_raw(spark, source_dir, "distributor_registry"))
-    df = model.build_dim_distributors(interim)
-    return store_for_source(spark, source_dir).write(df, "model", "dim_distribuidores")
+    return _write(spark, source_dir, "model", "dim_distribuidores", model.build_dim_distributors, interim)
 
 
 def build_fact_tanks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and writes the one-row-per-tank fact."""
-    df = model.build_fact_tanks(extract.clean_tanks(read_raw(spark, source_dir, "tank_snapshots")))
-    return store_for_source(spark, source_dir).write(df, "model", "fct_tancagem_tanques")
+    tanks = extract.clean_tanks(read_raw(spark, source_dir, "tank_snapshots"))
+    return _write(spark, source_dir, "model", "fct_tancagem_tanques", model.build_fact_tanks, tanks)
 
 
 def build_fact_tank_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and writes the capacity roll-up per company, segment and product group."""
     tanks = model.build_fact_tanks(extract.clean_tanks(read_raw(spark, source_dir, "tank_snapshots")))
-    df = model.build_fact_tank_capacity(tanks)
-    return store_for_source(spark, source_dir).write(df, "model", "fct_tancagem_agregada")
+    return _write(spark, source_dir, "model", "fct_tancagem_agregada", model.build_fact_tank_capacity, tanks)
 
 
 def build_fact_station_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and writes the station-product fact of known stations."""
-    m = _model(spark, source_dir)
-    return store_for_source(spark, source_dir).write(m.fct_simp_postos, "model", "fct_simp_postos")
+    interim = Interim.from_raw(Raw.read(spark, source_dir))
+    stations = model.build_dim_stations(interim.postos, interim.simp_postos)
+    return _write(
+        spark, source_dir, "model", "fct_simp_postos", model.build_fact_station_products, interim.simp_postos, stations
+    )
 
 
 # Analytical queries ---------------------------------------------------------------

@@ -28,7 +28,8 @@ from fuelgrid.functions import (
     trim_ws,
     upper_trim,
 )
-from fuelgrid.operators.relational import latest_per_key
+from fuelgrid.operators.counts import RowCounts, take
+from fuelgrid.operators.relational import count_where, latest_per_key
 from fuelgrid.schemas import (
     DISTRIBUTORS_COLUMNS,
     POPULATION_COLUMNS,
@@ -39,6 +40,15 @@ from fuelgrid.schemas import (
 
 REASON = "reason"
 
+# Rule reasons per source, in the order the extract jobs test them.
+RULES = {
+    "station_registry": ("invalid_cnpj", "invalid_uf"),
+    "distributor_registry": ("invalid_cnpj", "invalid_uf"),
+    "tank_snapshots": ("null_date", "invalid_cnpj", "invalid_uf"),
+    "station_products": ("invalid_uf",),
+    "population_report": ("not_state",),
+}
+
 
 def _t(name: str) -> Column:
     """A raw text column with the missing-value tokens turned into null."""
@@ -61,6 +71,17 @@ def _survivors(rows: DataFrame, keys, order: list[Column]) -> DataFrame:
     return best.where(F.col(REASON).isNull())
 
 
+def _by_rule(rows: DataFrame, source: str, counts: RowCounts | None) -> DataFrame:
+    """Counts the rows read, those that each rule drops, and those that pass all rules."""
+    reason = F.col(REASON)
+    dropped = {rule: count_where(reason == rule) for rule in RULES[source]}
+    return take(counts, rows, read=F.count("*"), **dropped, passed=count_where(reason.isNull()))
+
+
+def _kept(rows: DataFrame, counts: RowCounts | None) -> DataFrame:
+    return take(counts, rows, kept=F.count("*"))
+
+
 def _fold_in_place(df: DataFrame, names: list[str]) -> DataFrame:
     """Replaces text columns with their folded form, in a projection of its own.
 
@@ -115,11 +136,12 @@ def station_order() -> list[Column]:
     return [F.col("data_publicacao").desc_nulls_last(), F.col("line_id").asc()]
 
 
-def clean_stations(raw: DataFrame) -> DataFrame:
+def clean_stations(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """One row per clean tax id: the newest publication, null dates last, then smallest
     position. Carries ``line_id`` after the interim columns for lineage."""
-    best = _survivors(station_rows(raw), ["cnpj"], station_order())
-    return best.select(*STATIONS_COLUMNS, "line_id")
+    rows = _by_rule(station_rows(raw), "station_registry", counts)
+    best = _survivors(rows, ["cnpj"], station_order())
+    return _kept(best.select(*STATIONS_COLUMNS, "line_id"), counts)
 
 
 # Distributor report ---------------------------------------------------------------
@@ -154,14 +176,14 @@ def distributor_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn(REASON, _id_state_reason())
 
 
-def clean_distributors(raw: DataFrame) -> DataFrame:
+def clean_distributors(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """Every status row that passes the rules, exact copies kept once.
 
     Rows equal in all interim columns (nulls equal) collapse into one; ``line_id`` is the
     smallest position among the copies, which later tie-breaks use.
     """
-    kept = distributor_rows(raw).where(F.col(REASON).isNull())
-    return kept.groupBy(*DISTRIBUTORS_COLUMNS).agg(F.min("line_id").alias("line_id"))
+    passed = _by_rule(distributor_rows(raw), "distributor_registry", counts).where(F.col(REASON).isNull())
+    return _kept(passed.groupBy(*DISTRIBUTORS_COLUMNS).agg(F.min("line_id").alias("line_id")), counts)
 
 
 # Tank snapshots -------------------------------------------------------------------
@@ -206,11 +228,11 @@ def tank_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_tanks(raw: DataFrame) -> DataFrame:
+def clean_tanks(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """Current tanks: per (cnpj, cod_instalacao, tag), nulls equal, the newest snapshot,
     ties to the largest position. A tank missing from the newest file keeps its older row."""
-    best = _survivors(tank_rows(raw), TANK_KEY, tank_order())
-    return best.select(*TANKS_COLUMNS, "line_id")
+    best = _survivors(_by_rule(tank_rows(raw), "tank_snapshots", counts), TANK_KEY, tank_order())
+    return _kept(best.select(*TANKS_COLUMNS, "line_id"), counts)
 
 
 # Station-product export -----------------------------------------------------------
@@ -257,10 +279,11 @@ def station_product_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn(REASON, F.when(_bad_state(F.col("uf")), F.lit("invalid_uf")))
 
 
-def clean_station_products(raw: DataFrame) -> DataFrame:
+def clean_station_products(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """One row per product row whose state is null or valid; no deduplication."""
-    rows = station_product_rows(raw)
-    return rows.where(F.col(REASON).isNull()).select(*STATION_PRODUCTS_COLUMNS)
+    rows = _by_rule(station_product_rows(raw), "station_products", counts)
+    rows = take(counts, rows, without_valid_cnpj=count_where(F.col("cnpj").isNull()))
+    return _kept(rows.where(F.col(REASON).isNull()).select(*STATION_PRODUCTS_COLUMNS), counts)
 
 
 # Population report ----------------------------------------------------------------
@@ -270,7 +293,7 @@ def population_rows(raw: DataFrame) -> DataFrame:
     name = _t("nome_estado")
     folded = fold_text(name)
     pop = trim_ws(_t("populacao_estimada"))
-    keep = pop.rlike("^[0-9]+$") & folded.isin(*STATE_NAMES.values())
+    keep = pop.rlike(r"^[0-9]+\z") & folded.isin(*STATE_NAMES.values())
     uf = state_code_of_name(folded)
     return raw.select(
         "line_id",
@@ -282,7 +305,7 @@ def population_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_population(raw: DataFrame) -> DataFrame:
+def clean_population(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
     """The state table: code, name as written, region and estimated population."""
-    rows = population_rows(raw).where(F.col(REASON).isNull())
-    return rows.select(*POPULATION_COLUMNS)
+    rows = _by_rule(population_rows(raw), "population_report", counts).where(F.col(REASON).isNull())
+    return take(counts, _kept(rows.select(*POPULATION_COLUMNS), counts), states=F.count("*"))

@@ -8,18 +8,16 @@ any point ends with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.plans import extract, model
+from fuelgrid.operators.counts import RowCounts
+from fuelgrid.plans import extract, model, reports
 from fuelgrid.sources.registry import read_raw
 from fuelgrid.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 class Raw:
     """The five raw exports, each read on first use."""
@@ -189,11 +187,20 @@ def run_extract(raw: Raw, store: TableStore) -> dict[str, DataFrame]:
     """Cleans the five sources into the interim layer; returns the written tables."""
     for name in Raw.NAMES:
         require_rows(raw.scan(name), name)
-    written = {}
-    for name, df in Interim.from_raw(raw).tables().items():
-        written[name] = store.write(df, "interim", name)
-        log.info("interim %s written", name)
-    return written
+    steps = {
+        "postos": (extract.clean_stations, raw.station_registry),
+        "distribuidores": (extract.clean_distributors, raw.distributor_registry),
+        "tancagem": (extract.clean_tanks, raw.tank_snapshots),
+        "simp_postos": (extract.clean_station_products, raw.station_products),
+        "populacao": (extract.clean_population, raw.population_report),
+    }
+    return {name: write_step(store, "interim", name, clean, source) for name, (clean, source) in steps.items()}
+
+
+def write_step(store: TableStore, layer: str, name: str, build, *inputs: DataFrame) -> DataFrame:
+    """Builds a table, stores it and reports its counts; ``build`` takes the inputs and the counts."""
+    counts = RowCounts()
+    return reports.write_counted(build(*inputs, counts), counts, store, layer, name)
 
 
 def interim_from_store(store: TableStore) -> Interim:
@@ -202,20 +209,18 @@ def interim_from_store(store: TableStore) -> Interim:
 
 def run_transform(interim: Interim, store: TableStore) -> dict[str, DataFrame]:
     """Builds the five derived model tables, dimensions before the facts that read them."""
-    dims = {
-        "dim_distribuidores": model.build_dim_distributors(interim.distribuidores),
-        "dim_postos": model.build_dim_stations(interim.postos, interim.simp_postos),
+    def write(name: str, build, *inputs: DataFrame) -> DataFrame:
+        return write_step(store, "model", name, build, *inputs)
+
+    written = {
+        "dim_distribuidores": write("dim_distribuidores", model.build_dim_distributors, interim.distribuidores),
+        "dim_postos": write("dim_postos", model.build_dim_stations, interim.postos, interim.simp_postos),
+        "fct_tancagem_tanques": write("fct_tancagem_tanques", model.build_fact_tanks, interim.tancagem),
     }
-    written = {name: store.write(df, "model", name) for name, df in dims.items()}
-    tanks = store.write(model.build_fact_tanks(interim.tancagem), "model", "fct_tancagem_tanques")
-    written["fct_tancagem_tanques"] = tanks
-    written["fct_tancagem_agregada"] = store.write(
-        model.build_fact_tank_capacity(tanks), "model", "fct_tancagem_agregada"
-    )
-    written["fct_simp_postos"] = store.write(
-        model.build_fact_station_products(interim.simp_postos, written["dim_postos"]),
-        "model",
-        "fct_simp_postos",
+    tanks = written["fct_tancagem_tanques"]
+    written["fct_tancagem_agregada"] = write("fct_tancagem_agregada", model.build_fact_tank_capacity, tanks)
+    written["fct_simp_postos"] = write(
+        "fct_simp_postos", model.build_fact_station_products, interim.simp_postos, written["dim_postos"]
     )
     return written
 

@@ -123,3 +123,13 @@ def test_fold_text_fast_and_slow_paths_agree_with_python(spark):
         "λ grego", "北京", "São Paulo ß", " Café　", "plain space",
     ]
     assert one(spark, fold_text, vals) == [_python_fold(v) for v in vals]
+
+
+def test_fold_text_covers_all_accented_latin_letters(spark):
+    assert one(spark, fold_text, ["ẽ Ự ḍ ǎ", "GROẞE", "ậé"]) == ["E U D A", "GROSSE", "AE"]
+
+
+def test_a_final_line_break_is_no_number_or_date(spark):
+    assert one(spark, parse_number, ["12.5\n", "12.5"]) == [None, 12.5]
+    assert one(spark, parse_coordinate, ["-23,5\n", "-23,5"]) == [None, -23.5]
+    assert one(spark, parse_date_dmy, ["1/2/2020\n"]) == [None]
