@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from fuelgrid.schemas import RAW_SCHEMAS
-from fuelgrid.sources.files import STATION_CSV_TITLES, read_station_csv
+from fuelgrid.sources.files import (
+    DISTRIBUTOR_REPORT_TITLES,
+    STATION_CSV_TITLES,
+    TANK_CSV_TITLES,
+    read_distributor_report,
+    read_station_csv,
+    read_tank_snapshot_tree,
+)
 from fuelgrid.sources.registry import read_raw
 
 
@@ -31,3 +41,79 @@ def test_missing_title_fails(spark, tmp_path):
     (tmp_path / "short.csv").write_text("CODIGOISIMP;CNPJ\n1;2\n")
     with pytest.raises(PySparkException, match="no column"):
         read_station_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files are cut into splits of a few hundred bytes."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "300")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _made_up_records(titles, n):
+    """Records with quoted separators, quotes and line breaks, blank lines among them."""
+    odd = ["", "a;b,c", 'say "so"', "two\nlines", "\n\n", '"', "a\r\nb", "é" * 40, "x\n;\n\"\n", "plain"]
+    rng = random.Random(4)
+    return [[f"{i}", *(rng.choice(odd) for _ in titles[1:])] for i in range(n)]
+
+
+def _write_csv(path, titles, records, sep, encoding="utf-8", top="", end="\n"):
+    with open(path, "w", encoding=encoding, newline="") as f:
+        f.write(top)
+        writer = csv.writer(f, delimiter=sep, lineterminator=end)
+        writer.writerow(titles)
+        for i, record in enumerate(records):
+            f.write(end if i % 7 == 3 else "")
+            writer.writerow(record)
+
+
+def _expected(titles, records, columns):
+    at = [titles.index(t) for t in columns]
+    return [(n, *(r[i] or None for i in at)) for n, r in enumerate(records, start=1)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_in_a_file_read_by_many_tasks(spark, tmp_path, small_splits, end):
+    titles = list(STATION_CSV_TITLES)
+    records = _made_up_records(titles, 200)
+    _write_csv(tmp_path / "stations.csv", titles, records, ";", end=end)
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+    got = read_station_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == _expected(titles, records, STATION_CSV_TITLES)
+
+
+def test_distributor_report_keeps_quoted_line_breaks(spark, tmp_path, small_splits):
+    titles = list(DISTRIBUTOR_REPORT_TITLES)
+    records = _made_up_records(titles, 60)
+    _write_csv(tmp_path / "report.csv", titles, records, ";", "cp1252", top='An odd " in the preamble\nTotal €\n\n\n')
+    got = read_distributor_report(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == _expected(titles, records, DISTRIBUTOR_REPORT_TITLES)
+
+
+def test_snapshot_trees_bind_each_file_by_its_header(spark, tmp_path, small_splits):
+    want = []
+    for year, order in (("2024", 1), ("2025", -1)):
+        (tmp_path / year).mkdir()
+        titles = list(TANK_CSV_TITLES)[::order]
+        records = _made_up_records(titles, 30)
+        _write_csv(tmp_path / year / "tancagem_01.csv", titles, records, ",", "utf-8-sig")
+        want += [(f"{year}/tancagem_01.csv", *r) for r in _expected(titles, records, TANK_CSV_TITLES)]
+    got = read_tank_snapshot_tree(spark, str(tmp_path)).orderBy("source_file", "line_no").collect()
+    assert [tuple(r) for r in got] == want
+
+
+def test_a_quoted_field_without_end_fails(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text(";".join(STATION_CSV_TITLES) + '\n1;"2\n')
+    with pytest.raises(PySparkException, match="does not end"):
+        read_station_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_tree_without_snapshots_fails(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("nothing here")
+    with pytest.raises(FileNotFoundError):
+        read_tank_snapshot_tree(spark, str(tmp_path))
