@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,24 +79,27 @@ _KINDS = {
 }
 
 
+def serving_columns(table: str, prefix: str = "") -> list[Column]:
+    """The columns of a model table in their serving types; ``prefix`` leads to them, such as ``row.``.
+
+    Decimals round half away from zero. A value too wide for its type becomes null here and is reported
+    by the checks, which run on the unconformed values.
+    """
+    cols = []
+    for c in quality.SERVING_SCHEMA[table]:
+        value = F.col(prefix + c.name)
+        if c.kind == "decimal":
+            p, s = c.precision
+            value = F.round(value.cast("double"), s).try_cast(T.DecimalType(p, s))
+        else:
+            value = value.cast(_KINDS[c.kind])
+        cols.append(value.alias(c.name, metadata={"comment": COLUMN_DESCRIPTIONS.get(c.name, c.name)}))
+    return cols
+
+
 def conform(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Casts each model table to its serving types; decimals round half away from zero
-    (a value too wide for its type becomes null here and is reported by the checks,
-    which run on the unconformed values)."""
-    out = {}
-    for table, columns in quality.SERVING_SCHEMA.items():
-        df = tables[table]
-        cols = []
-        for c in columns:
-            meta = {"comment": COLUMN_DESCRIPTIONS.get(c.name, c.name)}
-            if c.kind == "decimal":
-                p, s = c.precision
-                e = F.round(F.col(c.name).cast("double"), s).try_cast(T.DecimalType(p, s))
-            else:
-                e = F.col(c.name).cast(_KINDS[c.kind])
-            cols.append(e.alias(c.name, metadata=meta))
-        out[table] = df.select(*cols)
-    return out
+    """Casts each model table to its serving types."""
+    return {table: tables[table].select(*serving_columns(table)) for table in quality.SERVING_SCHEMA}
 
 
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
