@@ -10,6 +10,8 @@ from fuelgrid.functions.taxid import (
 from fuelgrid.functions.parse import (
     parse_coordinate,
     parse_date_dmy,
+    parse_decimal,
+    parse_month,
     parse_number,
     parse_snapshot_date,
     clean_postal_code,
@@ -44,6 +46,8 @@ __all__ = [
     "pad_postal_code",
     "parse_coordinate",
     "parse_date_dmy",
+    "parse_decimal",
+    "parse_month",
     "parse_number",
     "parse_snapshot_date",
     "region_of",

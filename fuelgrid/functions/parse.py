@@ -15,6 +15,8 @@ from fuelgrid.functions.text import null_tokens_to_null
 _DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DMY_STRICT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{4}\z"
+_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -41,9 +43,22 @@ def parse_number(c: Column) -> Column:
     return F.when(raw.rlike(_NUMBER), raw.cast("double"))
 
 
+def parse_decimal(c: Column) -> Column:
+    """A number whose fraction follows a point or a comma."""
+    return parse_number(F.translate(null_tokens_to_null(c), ",", "."))
+
+
 def parse_coordinate(c: Column) -> Column:
     """Decimal degrees written with a point or a comma; no range check."""
-    return parse_number(F.translate(null_tokens_to_null(c), ",", "."))
+    return parse_decimal(c)
+
+
+def parse_month(c: Column) -> Column:
+    """The first day of a month written ``m/yyyy`` or ``yyyy-mm``; anything else is null."""
+    raw = null_tokens_to_null(c)
+    return F.when(raw.rlike(_MONTH_YEAR), F.try_to_date(F.concat(F.lit("1/"), raw), "d/M/yyyy")).when(
+        raw.rlike(_YEAR_MONTH), F.try_to_date(F.concat(raw, F.lit("-01")), "yyyy-MM-dd")
+    )
 
 
 def clean_postal_code(c: Column) -> Column:

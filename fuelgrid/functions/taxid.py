@@ -106,3 +106,8 @@ def tax_id_outcome(c: Column) -> Column:
         .when(~tax_id_check_digits_ok(padded), F.lit("bad_check"))
         .otherwise(F.lit("valid"))
     )
+
+
+def company_root(tax_id: str) -> Column:
+    """The first 8 digits of a clean tax id, which all establishments of a company share."""
+    return F.substring(tax_id, 1, 8)

@@ -25,6 +25,7 @@ from fuelgrid.plans import (
     network,
     publish,
     quality,
+    sales,
     taxids,
 )
 from fuelgrid.streaming import tanks as tank_streams
@@ -86,6 +87,12 @@ def extract_population(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write(spark, source_dir, "interim", "populacao", extract.clean_population, raw)
 
 
+def extract_fuel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the sales declarations, keeps the latest correction of each and writes the interim sales table."""
+    raw = read_raw(spark, source_dir, "fuel_sales")
+    return _write(spark, source_dir, "interim", "vendas", extract.clean_fuel_sales, raw)
+
+
 # Model steps ----------------------------------------------------------------------
 
 def build_dim_stations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,6 +372,14 @@ def company_group_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.company_group_capacity(_model(spark, source_dir).fct_tancagem_tanques)
 
 
+def distributor_storage_by_root(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Storage and linked stations of each company with an active distributor, branches included."""
+    m = _model(spark, source_dir)
+    branches = model.build_fact_tanks(extract.clean_tanks(read_raw(spark, source_dir, "branch_tanks")))
+    tanks = m.fct_tancagem_tanques.unionByName(branches)
+    return network.distributor_storage_by_root(m.dim_distribuidores, m.dim_postos, tanks)
+
+
 # Snapshot history -----------------------------------------------------------------
 
 def tank_capacity_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,6 +403,44 @@ def distributor_status_history(spark: SparkSession, source_dir: str) -> DataFram
     return history.distributor_status_history(dist)
 
 
+def tank_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of months in which a tank is absent, told apart by whether it comes back."""
+    return history.tank_snapshot_gaps(read_raw(spark, source_dir, "tank_snapshots"))
+
+
+def distributor_capacity_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the full monthly tank history; capacity of each distributor company by month from it."""
+    months = history.monthly_tanks(read_raw(spark, source_dir, "tank_snapshots"))
+    stored = store_for_source(spark, source_dir).write(months, "model", "fct_tancagem_mensal")
+    return history.distributor_capacity_evolution(stored, _model(spark, source_dir).dim_distribuidores)
+
+
+def station_brand_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand changes of stations between their publications, the archived ones included."""
+    return history.station_brand_changes(*(read_raw(spark, source_dir, t) for t in ("station_registry", "station_archive")))
+
+
+# Fuel sold ------------------------------------------------------------------------
+
+def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.clean_fuel_sales(read_raw(spark, source_dir, "fuel_sales"))
+
+
+def market_share_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume share of each distributor company per month and product group, and a year before."""
+    return sales.market_share_by_volume(_sales(spark, source_dir), _model(spark, source_dir).dim_distribuidores)
+
+
+def demand_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand of each calendar month against the yearly average, per region and product group."""
+    return sales.demand_seasonality(_sales(spark, source_dir))
+
+
+def storage_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of sales that full distribution storage covers, per state and product group."""
+    return sales.storage_cover(_model(spark, source_dir).fct_tancagem_tanques, _sales(spark, source_dir))
+
+
 # Positions and entities -----------------------------------------------------------
 
 def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,6 +467,12 @@ def station_entity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return entities.station_entity_clusters(Raw.read(spark, source_dir))
 
 
+def station_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations on which the register and the product export disagree."""
+    interim = Interim.from_raw(Raw.read(spark, source_dir))
+    return entities.station_source_reconciliation(interim.postos, interim.simp_postos)
+
+
 def brand_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station brands (folded, unbranded left out) and the distributors sharing the name."""
     m = _model(spark, source_dir)

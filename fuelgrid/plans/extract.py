@@ -21,6 +21,8 @@ from fuelgrid.functions import (
     pad_postal_code,
     parse_coordinate,
     parse_date_dmy,
+    parse_decimal,
+    parse_month,
     parse_number,
     parse_snapshot_date,
     region_of,
@@ -32,6 +34,7 @@ from fuelgrid.operators.counts import RowCounts, take
 from fuelgrid.operators.relational import count_where, latest_per_key
 from fuelgrid.schemas import (
     DISTRIBUTORS_COLUMNS,
+    FUEL_SALES_COLUMNS,
     POPULATION_COLUMNS,
     STATION_PRODUCTS_COLUMNS,
     STATIONS_COLUMNS,
@@ -39,6 +42,7 @@ from fuelgrid.schemas import (
 )
 
 REASON = "reason"
+NOT_INFORMED_GROUP = "NAO INFORMADO"
 
 # Rule reasons per source, in the order the extract jobs test them.
 RULES = {
@@ -47,6 +51,7 @@ RULES = {
     "tank_snapshots": ("null_date", "invalid_cnpj", "invalid_uf"),
     "station_products": ("invalid_uf",),
     "population_report": ("not_state",),
+    "fuel_sales": ("null_month", "invalid_cnpj", "null_volume", "invalid_uf"),
 }
 
 
@@ -309,3 +314,35 @@ def clean_population(raw: DataFrame, counts: RowCounts | None = None) -> DataFra
     """The state table: code, name as written, region and estimated population."""
     rows = _by_rule(population_rows(raw), "population_report", counts).where(F.col(REASON).isNull())
     return take(counts, _kept(rows.select(*POPULATION_COLUMNS), counts), states=F.count("*"))
+
+
+# Sales declarations ---------------------------------------------------------------
+
+SALE_KEY = ("mes", "cnpj", "cod_instalacao", "uf", "grupo_produtos")
+
+
+def fuel_sale_rows(raw: DataFrame) -> DataFrame:
+    """Every declaration cleaned, with ``reason`` null_month, invalid_cnpj, null_volume or invalid_uf (or null)."""
+    rows = raw.select(
+        parse_month(F.col("mes_referencia")).alias("mes"),
+        clean_tax_id(F.col("cnpj")).alias("cnpj"),
+        _t("cod_instalacao").alias("cod_instalacao"),
+        upper_trim(_t("uf_destino")).alias("uf"),
+        _t("grupo_de_produtos").alias("grupo_produtos"),
+        parse_decimal(F.col("volume_m3")).alias("volume_m3"),
+        parse_date_dmy(F.col("data_envio")).alias("data_envio"),
+        "line_id",
+    )
+    rows = _fold_in_place(rows, ["grupo_produtos"]).na.fill(NOT_INFORMED_GROUP, ["grupo_produtos"])
+    return rows.withColumn(
+        REASON,
+        F.when(F.col("mes").isNull(), "null_month").when(F.col("cnpj").isNull(), "invalid_cnpj")
+        .when(F.col("volume_m3").isNull(), "null_volume").when(_bad_state(F.col("uf")), "invalid_uf"),
+    )
+
+
+def clean_fuel_sales(raw: DataFrame, counts: RowCounts | None = None) -> DataFrame:
+    """The latest correction of each declaration: newest date of sending, null dates last, then the last row."""
+    rows = _by_rule(fuel_sale_rows(raw), "fuel_sales", counts)
+    best = _survivors(rows, SALE_KEY, [F.col("data_envio").desc_nulls_last(), F.col("line_id").desc()])
+    return _kept(best.select(*FUEL_SALES_COLUMNS), counts)

@@ -9,6 +9,7 @@ from fuelgrid.functions import ACTIVE_STATUSES, DISTRIBUTION_SEGMENTS, region_of
 from fuelgrid.functions.domains import in_set
 from fuelgrid.operators.counts import RowCounts, take
 from fuelgrid.operators.relational import count_where, latest_per_key, sum_or_zero
+from fuelgrid.plans.extract import NOT_INFORMED_GROUP
 from fuelgrid.schemas import (
     DIM_DISTRIBUTORS_COLUMNS,
     DIM_STATIONS_COLUMNS,
@@ -26,9 +27,6 @@ STATION_LINK_COLUMNS = (
     "status_pmqc",
 )
 
-NOT_INFORMED_GROUP = "NAO INFORMADO"
-
-
 def first_product_rows(products: DataFrame) -> DataFrame:
     """Per station id, the product row with the smallest position, nulls and all."""
     rows = products.where(F.col("codigo_isimp").isNotNull())

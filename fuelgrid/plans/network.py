@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelgrid.functions import fold_text, region_of
+from fuelgrid.functions.taxid import company_root
 from fuelgrid.operators.relational import count_where, share_of_total, sum_or_zero
 
 UNBRANDED = "BANDEIRA BRANCA"
@@ -142,3 +143,36 @@ def company_group_capacity(fact_tanks: DataFrame) -> DataFrame:
         sum_or_zero(F.col("tancagem_m3")).alias("capacidade_m3"),
         F.count_distinct("uf").alias("ufs"),
     )
+
+
+def distributor_storage_by_root(
+    dim_distributors: DataFrame, dim_stations: DataFrame, fact_tanks: DataFrame
+) -> DataFrame:
+    """Storage and linked stations of each company with an active distributor, and its share of both.
+
+    ``fact_tanks`` holds the tanks of all sources. Stations are linked by brand name, so companies that
+    share a name each count its stations. They're counted per set of names before the names are matched,
+    so no pairs of stations and companies are formed.
+    """
+    root = company_root("cnpj").alias("root")
+    active = dim_distributors.where("is_ativa")
+    companies = active.groupBy(root).agg(F.min_by("nome_reduzido", "cnpj").alias("distribuidora"), F.count("*").alias("distribuidoras_ativas"))
+    tanks = fact_tanks.where("is_distribuicao")
+    storage = tanks.groupBy(root).agg(F.sum("tancagem_m3").alias("capacidade_m3"))
+
+    stations = dim_stations.where(F.col("codigo_isimp").isNotNull())
+    brands = stations.groupBy("codigo_isimp").agg(F.array_sort(F.collect_set("vinculacao_distribuidor_norm")).alias("brands"))
+    per_set = brands.groupBy("brands").agg(F.count("*").alias("stations"))
+    names = active.select(root, F.col("nome_reduzido_norm").alias("brand")).distinct()
+    linked = (
+        per_set.select("brands", "stations", F.explode("brands").alias("brand")).join(names, "brand")
+        .select("root", "brands", "stations").distinct().groupBy("root").agg(F.sum("stations").alias("postos_vinculados"))
+    )
+    all_storage = tanks.agg(sum_or_zero(F.col("tancagem_m3"))).scalar()
+    all_stations = stations.agg(F.count_distinct("codigo_isimp").cast("double")).scalar()
+    out = companies.join(storage, "root", "left").join(linked, "root", "left").na.fill(0, ["capacidade_m3", "postos_vinculados"])
+    return out.select(
+        "root", "distribuidora", "distribuidoras_ativas", "capacidade_m3",
+        F.try_divide(100 * F.col("capacidade_m3"), all_storage).alias("pct_capacidade"), "postos_vinculados",
+        F.try_divide(100 * F.col("postos_vinculados"), all_stations).alias("pct_postos"),
+    )

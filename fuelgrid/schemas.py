@@ -110,6 +110,16 @@ TANK_SNAPSHOT_COLUMNS = (
 
 POPULATION_REPORT_COLUMNS = ("nome_estado", "populacao_estimada", "nota")
 
+FUEL_SALES_RAW_COLUMNS = (
+    "data_envio",
+    "mes_referencia",
+    "cnpj",
+    "cod_instalacao",
+    "uf_destino",
+    "grupo_de_produtos",
+    "volume_m3",
+)
+
 RAW_SCHEMAS = {
     "station_registry": struct(("line_id", L), *text_fields(*STATION_REGISTRY_COLUMNS)),
     "station_products": struct(
@@ -120,6 +130,10 @@ RAW_SCHEMAS = {
         ("line_id", L), ("source_file", S), *text_fields(*TANK_SNAPSHOT_COLUMNS)
     ),
     "population_report": struct(("line_id", L), *text_fields(*POPULATION_REPORT_COLUMNS)),
+    # The archive has some of the register's columns; the others read as null.
+    "station_archive": struct(("line_id", L), *text_fields(*STATION_REGISTRY_COLUMNS)),
+    "branch_tanks": struct(("line_id", L), ("source_file", S), *text_fields(*TANK_SNAPSHOT_COLUMNS)),
+    "fuel_sales": struct(("line_id", L), ("source_file", S), *text_fields(*FUEL_SALES_RAW_COLUMNS)),
 }
 
 # Interim tables (cleaned sources). Column order is part of the contract of each job.
@@ -205,6 +219,8 @@ STATION_PRODUCTS_COLUMNS = (
     "longitude",
 )
 
+FUEL_SALES_COLUMNS = ("mes", "cnpj", "cod_instalacao", "uf", "grupo_produtos", "volume_m3", "data_envio")
+
 POPULATION_COLUMNS = ("uf", "nome_estado", "regiao", "populacao_estimada")
 
 # Model tables.

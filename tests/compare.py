@@ -13,6 +13,9 @@ RAW_TABLES = (
     "distributor_registry",
     "tank_snapshots",
     "population_report",
+    "station_archive",
+    "branch_tanks",
+    "fuel_sales",
 )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fuelgrid import jobs
+from fuelgrid.plans import market_sql
 from fuelgrid.plans import reference_sql as ref
 from tests.compare import assert_same_rows
 
@@ -36,6 +37,15 @@ CASES = {
     "segment_share": (jobs.segment_share, ref.SEGMENT_SHARE),
     "product_share": (jobs.product_share, ref.PRODUCT_SHARE),
     "region_share": (jobs.region_share, ref.REGION_SHARE),
+    "extract_fuel_sales": (jobs.extract_fuel_sales, market_sql.FUEL_SALES),
+    "tank_snapshot_gaps": (jobs.tank_snapshot_gaps, market_sql.TANK_GAPS),
+    "distributor_capacity_evolution": (jobs.distributor_capacity_evolution, market_sql.CAPACITY_EVOLUTION),
+    "market_share_by_volume": (jobs.market_share_by_volume, market_sql.VOLUME_SHARES),
+    "demand_seasonality": (jobs.demand_seasonality, market_sql.SEASONALITY),
+    "distributor_storage_by_root": (jobs.distributor_storage_by_root, market_sql.STORAGE_BY_ROOT),
+    "storage_cover": (jobs.storage_cover, market_sql.STORAGE_COVER),
+    "station_brand_changes": (jobs.station_brand_changes, market_sql.BRAND_CHANGES),
+    "station_source_reconciliation": (jobs.station_source_reconciliation, market_sql.SOURCE_RECONCILIATION),
     "format_report_columns": (jobs.format_report_columns, ref.STORAGE_RANKING_LABELS),
 }
 
