@@ -116,7 +116,7 @@ def build_fact_station_products(
     products: DataFrame, dim_stations: DataFrame, counts: RowCounts | None = None
 ) -> DataFrame:
     """Storage and nozzles per (codigo_isimp, produto, produto_norm) of known stations."""
-    products = take(counts, products, read=F.count("*"))
+    products = take(counts, products.select(*FACT_STATION_PRODUCTS_COLUMNS), read=F.count("*"))
     known = take(counts, products.join(station_keys(dim_stations), "codigo_isimp", "left_semi"), known=F.count("*"))
     agg = known.groupBy("codigo_isimp", "produto", "produto_norm").agg(
         sum_or_zero(F.col("tancagem_m3")).alias("tancagem_m3"),
