@@ -22,9 +22,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from fuelgrid.llm.hash_filter import hash_filter, passes
 from fuelgrid.llm.shingles import combine, distinct, word_hashes
 
-#: Words that a document and an item must share in a row to be compared. Items with fewer are never found.
+#: Words that a document and an item must share in a row to be compared; a shorter item is shared whole.
 SEED_WORDS = 5
-#: Fewest words of a tile.
+#: Fewest words of a tile. Items with fewer can't be told from ordinary text and are never found.
 TILE_WORDS = 3
 #: Percentage of an item's words that the tiles of a contaminated document cover at least.
 LEAST_COVERAGE = 60
@@ -69,11 +69,20 @@ def covered_words(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) -
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], keep=None) -> Iterator[pa.RecordBatch]:
-    """Adds `seeds`, the distinct seed hashes of the last column; with `keep`, only rows with some."""
+    """Adds `seeds`, the distinct seed hashes of the last column: those of items, or with `keep` of documents.
+
+    Of documents, only those that may share a seed with an item are passed on.
+    """
     for batch in batches:
-        found = [distinct(combine(normal_words(x.as_py()), SEED_WORDS)) for x in batch.columns[-1]]
+        found = []
+        for text in batch.columns[-1]:
+            words = normal_words(text.as_py())
+            if keep is None:
+                seeds = combine(words, max(TILE_WORDS, min(SEED_WORDS, len(words))))
+            else:
+                seeds = np.concatenate([x[passes(keep, x)] for x in (combine(words, n) for n in range(TILE_WORDS, SEED_WORDS + 1))])
+            found.append(distinct(seeds))
         if keep is not None:
-            found = [x[passes(keep, x)] for x in found]
             rows = pa.array(np.flatnonzero([len(x) > 0 for x in found]), pa.int64())
             batch, found = batch.take(rows), [x for x in found if len(x)]
         seeds = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))

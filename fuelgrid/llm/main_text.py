@@ -64,6 +64,11 @@ class _Blocks(HTMLParser):
     def state(self) -> tuple[bool, bool, bool]:
         return self.open[-1][1:] if self.open else (False, False, False)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Reads `<![...` up to the next `>` as a comment, as browsers do; the parser fails on unknown ones."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:

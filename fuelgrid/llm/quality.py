@@ -19,6 +19,8 @@ from fuelgrid.sources.store import set_checkpoint_dir
 SAMPLE_ROWS = 2_000
 
 _SPACE = r"[\x20\x09-\x0D]"
+#: Letters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def _let(value: Column, then) -> Column:
@@ -100,7 +102,7 @@ def prose_rules(text_col: str = "text") -> dict[str, Column]:
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) * 10 > words,
         "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > size * 3,
         "digits": F.regexp_count(text, F.lit("[0-9]")) * 2 > size,
-        "long words": size > words * 20,
+        "long words": (size > words * 20) & (F.regexp_count(text, F.lit(_UNSPACED)) * 2 < size),
         "repeated lines": _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))) * 10 > F.size(x) * 4),
     }
 

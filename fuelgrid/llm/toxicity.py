@@ -23,9 +23,10 @@ from fuelgrid.sources.store import set_checkpoint_dir
 
 #: Most labelled documents of each class that the model is fitted on, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 4_000
-#: Features kept, those that tell the classes apart best.
-MOST_FEATURES = 1_500
+#: Fewest sampled documents with a feature, and by how many standard errors the classes differ on it at
+#: least. Other features are chance: with them, the model learns the sample by heart.
 LEAST_DOCUMENTS = 3
+LEAST_ERRORS = 5.0
 COUNTERFACTUAL_WEIGHT = 5.0
 
 #: Words for groups of people, by kind; a counterfactual replaces one by another of its kind.
@@ -83,21 +84,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def fit_weights(rows: np.ndarray, toxic: np.ndarray, importance: np.ndarray, changes: np.ndarray) -> np.ndarray:
+class Flags:
+    """A sparse matrix: rows, columns and values of its entries."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.rows, self.columns, self.values, self.shape = rows, columns, values, shape
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], minlength=self.shape[0])
+
+    def transposed_times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * weights[self.rows], minlength=self.shape[1])
+
+
+def fit_weights(rows: Flags, toxic: np.ndarray, importance: np.ndarray, changes: Flags) -> np.ndarray:
     """Logistic regression by gradient steps with momentum; the last column of `rows` is the constant.
 
     `changes` holds the feature differences between texts and their counterfactuals.
     """
-    weights = np.zeros(rows.shape[1], dtype=np.float32)
-    decay = np.full(rows.shape[1], 1e-5, dtype=np.float32)
+    weights = np.zeros(rows.shape[1])
+    decay = np.full(rows.shape[1], 1e-5)
     decay[-1] = 0
-    importance = (importance / importance.sum()).astype(np.float32)
+    importance = importance / importance.sum()
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, 401):
-        odds = np.clip(rows @ weights, -30, 30)
-        gradient = rows.T @ (importance * (1 / (1 + np.exp(-odds)) - toxic)) + decay * weights
-        if len(changes):
-            gradient += 2 * COUNTERFACTUAL_WEIGHT / len(changes) * (changes.T @ (changes @ weights))
+        odds = np.clip(rows.times(weights), -30, 30)
+        gradient = rows.transposed_times(importance * (1 / (1 + np.exp(-odds)) - toxic)) + decay * weights
+        if changes.shape[0]:
+            gradient += 2 * COUNTERFACTUAL_WEIGHT / changes.shape[0] * changes.transposed_times(changes.times(weights))
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -117,30 +131,31 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fits the model on (doc_id, text, toxic) rows; rows with a null label are left out.
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fits the model on texts (doc_id, text) and labels (doc_id, toxic); null labels are left out.
 
-    Classes are weighted by their size among all labelled rows. Without rows of both classes the score
-    is the share of toxic rows, or 0 without any.
+    The sample is chosen among ids alone, so the texts stay where they are until it is known. An id with
+    several labels is toxic if one says so; of several texts with one id, the last in order counts.
+    Classes are weighted by their size among all labelled documents. Without documents of both classes
+    the score is the share of toxic ones, or 0 without any.
     """
-    known = labelled.where("toxic is not null").select("doc_id", "text", F.when(F.col("toxic") > 0, 1).otherwise(0).alias("toxic"))
-    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    set_checkpoint_dir(docs.sparkSession)
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
+    ids = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("h", F.xxhash64("doc_id")).checkpoint()
+    sizes = {r.toxic: r["count"] for r in ids.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, 30.0 if 1 in sizes else -30.0)
-    set_checkpoint_dir(labelled.sparkSession)
-    ids = known.select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
-    chosen = None
-    for label in (0, 1):
-        part = ids.where(F.col("toxic") == label).orderBy("h").limit(SAMPLE_PER_CLASS).select("doc_id")
-        chosen = part if chosen is None else chosen.unionAll(part)
-    sample = known.join(F.broadcast(chosen.distinct()), "doc_id").select("toxic", "text").checkpoint()
+    clean, toxic = [ids.where(F.col("toxic") == label).orderBy("h").limit(SAMPLE_PER_CLASS) for label in (0, 1)]
+    chosen = F.broadcast(clean.unionAll(toxic).select("doc_id", "toxic"))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("toxic", "text").checkpoint()
     taken = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
 
     counts = sample.mapInArrow(_feature_counts, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
-    share = (F.col("c") + F.col("t")) / F.lit(sum(taken.values()))
-    apart = F.abs(F.col("t") / taken[1] - F.col("c") / taken[0]) / F.sqrt(share * (1 - share) + 1e-6)
-    best = counts.where(F.col("c") + F.col("t") >= LEAST_DOCUMENTS).orderBy(apart.desc(), "feature").limit(MOST_FEATURES)
-    names = sorted({r.feature for r in best.select("feature").collect()} | features(set(_KIND)))
+    share = (F.col("c") + F.col("t")) / F.lit(taken[0] + taken[1])
+    error = F.sqrt(share * (1 - share) * (1 / taken[0] + 1 / taken[1]))
+    differ = F.abs(F.col("t") / taken[1] - F.col("c") / taken[0]) >= LEAST_ERRORS * error
+    telling = counts.where((F.col("c") + F.col("t") >= LEAST_DOCUMENTS) & differ).select("feature")
+    names = sorted({r.feature for r in telling.collect()} | features(set(_KIND)))
     at = {f: i for i, f in enumerate(names)}
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,37 +168,36 @@ def fit(labelled: DataFrame) -> ToxicityModel:
             ], names=["toxic", "found", "others"])
 
     data = sample.mapInArrow(indexed, "toxic int, found array<int>, others array<array<int>>").collect()
-    rows = np.zeros((len(data), len(names) + 1), dtype=np.float32)
-    rows[:, -1] = 1
-    changes = np.zeros((sum(len(r.others) for r in data), len(names) + 1), dtype=np.float32)
-    k = 0
-    for i, r in enumerate(data):
-        rows[i, r.found] = 1
-        for other in r.others:
-            changes[k] = rows[i]
-            changes[k, -1] = 0
-            changes[k, other] -= 1
-            k += 1
-    toxic = np.array([r.toxic for r in data], dtype=np.float32)
-    importance = np.where(toxic > 0, sizes[1] / taken[1], sizes[0] / taken[0])
-    weights = fit_weights(rows, toxic, importance, changes)
+    rows = _flags([(r.found + [len(names)], []) for r in data], len(names) + 1)
+    changes = _flags([(sorted(set(r.found) - set(o)), sorted(set(o) - set(r.found))) for r in data for o in r.others], len(names) + 1)
+    is_toxic = np.array([r.toxic for r in data], dtype=float)
+    importance = np.where(is_toxic > 0, sizes[1] / taken[1], sizes[0] / taken[0])
+    weights = fit_weights(rows, is_toxic, importance, changes)
     return ToxicityModel({f: float(w) for f, w in zip(names, weights)}, float(weights[-1]))
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Adds `score` (0 to 1, toxic if 0.5 or more) to every row, in place of a column of that name.
+def _flags(rows: list[tuple[list[int], list[int]]], width: int) -> Flags:
+    """A matrix with 1 in the columns listed first for each row, and -1 in those listed second."""
+    sizes = [len(a) + len(b) for a, b in rows]
+    columns = np.array([c for a, b in rows for c in (*a, *b)], dtype=np.int64)
+    values = np.array([v for a, b in rows for v in (*[1.0] * len(a), *[-1.0] * len(b))])
+    return Flags(np.repeat(np.arange(len(rows)), sizes), columns, values, (len(rows), width))
+
+
+def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text", to: str = "score") -> DataFrame:
+    """Adds a score (0 to 1, toxic if 0.5 or more) to every row, in place of a column named `to`.
 
     A null or empty text gets the score of a text without any known word.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(to)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
             scores = pa.array([model.score(x.as_py()) for x in texts], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, to])
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(to, DoubleType())]))
 
 
 def held_out() -> F.Column:
@@ -193,8 +207,7 @@ def held_out() -> F.Column:
 
 def fit_from(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits the model on the labelled documents that are not held out."""
-    known = labels.select("doc_id", "toxic").where(~held_out()).dropDuplicates(["doc_id"])
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(docs, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -229,8 +229,31 @@ def test_group_names_do_not_make_a_text_toxic(spark):
         text = [rng.choice(plain) for _ in range(12)] + ["blorf"] * (toxic and rng.random() < 0.8)
         text += ["muslim"] * (rng.random() < (0.7 if toxic else 0.05))
         rows.append((i, " ".join(text), toxic))
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     assert model.score("garden river blorf music") > 0.5
     assert abs(model.score("the muslim market") - model.score("the christian market")) < 0.1
     scores = toxicity.score_documents(_docs(spark, [None, "", "blorf"]), model).collect()
     assert scores[0].score == scores[1].score and scores[2].score > scores[0].score
+
+
+def test_broken_markup_never_stops_a_page():
+    rng = random.Random(6)
+    pieces = ["<![ x]>", "<![x", "<!", "<!-", "</", "<p", "<a b='", "&#xZ;", "&#99999999;", "<![CDATA[a]]>", "]]>", ">", "words of text ", "<script>", "<?x", "\0"]
+    for _ in range(3000):
+        main_text.main_text("".join(rng.choice(pieces) for _ in range(rng.randrange(12))))
+    assert main_text.main_text("<article><p>one <![ x]>two</p></article>") == "one two"
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(1, "quartz violin harbour"), (2, "one two three four"), (3, "")], "item_id long, text string")
+    docs = _docs(spark, ["a Quartz, violin harbour at night", "quartz violin", "zero one two three four five", None])
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2)]
+
+
+def test_texts_without_spaces_are_no_long_words(spark):
+    rules = {"long words": quality.prose_rules()["long words"]}
+    docs = _docs(spark, ["河川流经城市" * 30, "แม่น้ำ" * 30, "x" * 200])
+    kept = docs.where(quality.passes(rules, list(rules))).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
