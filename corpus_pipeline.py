@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.llm import byte_bpe, decontamination, ngram_join, quality, toxicity
+from fuelgrid.llm.hash_filter import without
 from fuelgrid.sources.store import run_store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that a classifier fitted on the folder's labels scores as toxic."""
     model = toxicity.fit_from(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return toxicity.score_documents(docs, model).where("score < 0.5").select(docs.columns)
+    return toxicity.score_documents(docs, model, to="__toxicity").where("__toxicity < 0.5").select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,17 +37,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Ids may be repeated or null, so rows are told apart by a number, which is stored to stay the same.
     """
-    rows = run_store(spark).write(docs.withColumn("row", F.monotonically_increasing_id()), "corpus", "numbered")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = ngram_join.similar_documents(rows.select(key.alias("key"), "text"), id_col="key")
-    others = groups.where("key != component_id").select("key.row")
-    return rows.join(others, "row", "left_anti").select(docs.columns)
+    store = run_store(spark)
+    rows = store.write(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "corpus", "numbered")
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    groups = ngram_join.similar_documents(rows.select(key.alias("key"), "document.text"), id_col="key")
+    others = store.write(groups.where("key != component_id").select("key.row"), "corpus", "copies")
+    return without(rows, others, "row").select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that hold items of the folder's benchmark."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold items of the folder's benchmark.
+
+    Ids may be repeated or null, so a row is known by its id and text.
+    """
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"), F.struct("*").alias("document"))
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    leaks = decontamination.contaminated(rows.select("row", "document.text"), benchmark, id_col="row")
+    return without(rows, run_store(spark).write(leaks.select("row").distinct(), "corpus", "leaks"), "row").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
