@@ -57,7 +57,8 @@ def judge_urls(urls: DataFrame, listing: DataFrame, url_col: str = "url") -> Dat
 
     `listing` has (entry, verdict, rank). `match` is the entry that fits the URL: that of the lowest
     rank, then the longest, or null. Null URLs and those without `://` match nothing. An empty path
-    counts as `/`, except for entries of rank 0, which take the path as it is written.
+    counts as `/`, except for entries of rank 0, which take the path as it is written. Repeated rows each
+    get their URL's verdict.
     """
     host, path = url_parts(F.col(url_col))
     size = listing.agg(F.count("*"), F.collect_set(F.length(F.substring_index("entry", "/", 1)) - F.length("entry"))).first()
@@ -65,7 +66,7 @@ def judge_urls(urls: DataFrame, listing: DataFrame, url_col: str = "url") -> Dat
     while blocks < min(size[0] / 4, MOST_BLOCKS):
         blocks *= 2
     lengths = F.array(*(F.lit(-n) for n in sorted(size[1]))) if size[1] else F.array().cast("array<int>")
-    rows = urls.drop("host", "path", "match").withColumns({"host": host, "path": path, "row": F.monotonically_increasing_id()})
+    rows = urls.drop("host", "path", "match").withColumns({"host": host, "path": path})
     labels = F.split("host", r"\.")
     sites = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     bare = (F.col("path") == "") & (F.col("host") != "")
@@ -73,11 +74,12 @@ def judge_urls(urls: DataFrame, listing: DataFrame, url_col: str = "url") -> Dat
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length(asked)), lambda n: F.substring(asked, F.lit(1), n))
     prefixes = F.array_distinct(F.flatten(F.transform(sites, lambda s: F.transform(starts, lambda p: F.concat(s, p)))))
     bits = bloom_filter(listing, blocks).scalar()
-    keys = rows.select("row", bare.alias("bare"), prefixes.alias("keys")).withColumn("filter", bits)
+    keys = rows.select("host", "path", bare.alias("bare"), prefixes.alias("keys")).withColumn("filter", bits)
     passed = F.filter("keys", lambda k: F.get("filter", _block(k, blocks)).bitwiseAND(_bits(k)) == _bits(k))
-    hits = keys.select("row", "bare", F.explode(passed).alias("entry")).join(listing, "entry").where("rank > 0 or not bare")
-    best = hits.groupBy("row").agg(F.min_by(F.struct("entry", "verdict", "rank"), F.struct("rank", -F.length("entry"), "entry")).alias("match"))
-    return rows.join(best, "row", "left").drop("row")
+    possible = keys.select("host", "path", "bare", F.explode(passed).alias("entry")).distinct()
+    hits = possible.join(listing, "entry").where("rank > 0 or not bare")
+    best = hits.groupBy("host", "path").agg(F.min_by(F.struct("entry", "verdict", "rank"), F.struct("rank", -F.length("entry"), "entry")).alias("match"))
+    return rows.join(best, ["host", "path"], "left").select(*urls.drop("host", "path", "match").columns, "host", "path", "match")
 
 
 def unwanted_sites(urls: DataFrame, url_col: str = "url") -> DataFrame:
