@@ -4,7 +4,8 @@ Spark's text source writes the records, so archives can go to any file system th
 commit protocol leaves no partial archive behind. The reader checks each record: its version line,
 header, length, end and SHA-1 digests. After a failed check it looks for the next gzip member or
 version line from which a whole record can be read, goes on there, and reports the bytes between as a
-gap. Of a damaged gzip member, the records before the damage are read.
+gap. Where only the digest is wrong, it goes on behind the record, whose payload may quote others. Of a
+damaged gzip member, the records before the damage are read.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from fuelgrid.sources.store import run_store
 
 #: Smallest payload in bytes that is replaced by a reference to an equal one.
 LEAST_REVISIT = 1_000
-#: Records per archive file; a file is read whole by one task.
+#: Records per archive file; a file is read whole by one task, so large pages share one with fewer others.
 RECORDS_PER_FILE = 2_000
+LARGE_PAGE_BYTES = 400_000
+LARGE_PAGES_PER_FILE = 10
 
 #: Bytes of a gzip member that are decompressed at once.
 STEP = 1 << 16
@@ -60,7 +63,7 @@ def _differs(digest: str, payload: bytes) -> bool:
 
 
 def _record(data: bytes, at: int) -> Record | str:
-    """The record that starts at a version line, or what is wrong with it."""
+    """The record that starts at a version line, or what is wrong with it; a gap if just the digest is."""
     version = _VERSION.match(data, at)
     if not version:
         return "no version line"
@@ -82,7 +85,7 @@ def _record(data: bytes, at: int) -> Record | str:
     payload = data[start:stop]
     plain = fields.get("warc-type") != "revisit" and not fields.get("content-type", "").startswith("application/http")
     if _differs(fields.get("warc-block-digest", ""), payload) or plain and _differs(fields.get("warc-payload-digest", ""), payload):
-        return "wrong digest"
+        return Record(at, stop + len(_END) - at, "wrong digest")
     return Record(at, stop + len(_END) - at, None, fields, payload)
 
 
@@ -229,15 +232,19 @@ def write_archives(pages: DataFrame, path: str, work) -> None:
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.when(again, "0").otherwise(F.col("size").cast("string")),
         F.lit("\r\n\r\n"), F.when(again, "").otherwise(F.col("html")),
     )
-    marked.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    large_page = F.col("size") >= LARGE_PAGE_BYTES
+    for part, most in ((marked.where(~large_page), RECORDS_PER_FILE), (marked.where(large_page), LARGE_PAGES_PER_FILE)):
+        lines = part.select(record.alias("value")).write.mode("append")
+        lines.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", most).text(path)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archives the `pages` table of a folder and lists what the archives hold."""
+    """Archives the `pages` table of a folder and lists what the archives hold; a gap in them is an error."""
     store = run_store(spark)
     path = store.path("warc", "archives")
     write_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), path, store)
-    records = read_archives(spark, path).where("problem is null")
+    gap = F.raise_error(F.concat_ws(" ", "problem", F.lit("in"), "file", F.lit("at"), "offset")).cast("boolean")
+    records = read_archives(spark, path).where(F.when(F.col("problem").isNull(), True).otherwise(gap))
 
     def page(column: str) -> F.Column:
         return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
