@@ -27,17 +27,11 @@ _MEASURES = ("bytes", "words", "rows")
 
 
 def place(items: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; a row of `items` holds its measures as shares of a shard's capacity.
-
-    Among the shards with the most room in bytes, those within one item's size of each other, the dot
-    product decides.
-    """
+    """The shard of each item; a row of `items` holds its measures as shares of a shard's capacity."""
     room = np.ones((shards, items.shape[1]))
     out = np.empty(len(items), dtype=np.int64)
     for i in np.argsort(-items.max(axis=1), kind="stable"):
-        fit = room @ items[i]
-        fit[room[:, 0] < room[:, 0].max() - max(items[i, 0], 1e-9)] = -np.inf
-        out[i] = np.argmax(fit)
+        out[i] = np.argmax(room @ items[i])
         room[out[i]] -= items[i]
     return out
 
