@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from fuelgrid.llm.hash_filter import hash_filter, passes
 from fuelgrid.llm.shingles import combine, distinct, word_hashes
+from fuelgrid.sources.store import run_store
 
 #: Words that a document and an item must share in a row to be compared; a shorter item is shared whole.
 SEED_WORDS = 5
@@ -28,6 +31,8 @@ SEED_WORDS = 5
 TILE_WORDS = 3
 #: Percentage of an item's words that the tiles of a contaminated document cover at least.
 LEAST_COVERAGE = 60
+#: Items, about, that are sent along with one text; where it may hold more, it is sent again.
+ITEMS_AT_ONCE = 1_000
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
@@ -41,18 +46,21 @@ def covered_words(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) -
     if min(len(item), len(text)) < least:
         return 0
     runs, positions = combine(item, least), combine(text, least)
-    order = np.argsort(runs, kind="stable")
-    low, high = (np.searchsorted(runs[order], positions, side=s) for s in ("left", "right"))
-    hits = high - low
-    at = np.repeat(np.arange(len(positions)), hits)
-    within = np.arange(len(at)) - np.repeat(np.cumsum(hits) - hits, hits)
-    start = order[np.repeat(low, hits) + within]
-    # Runs that follow one another on a diagonal are one match.
-    order = np.lexsort((start, at - start))
-    start, at = start[order], at[order]
-    new = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (np.diff(at) != 1))) if len(at) else at
-    lengths = np.diff(np.append(new, len(at))) + least - 1
-    matches = [(-int(n), int(i), int(j)) for n, i, j in zip(lengths, start[new], at[new])]
+    known = np.sort(runs)
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, positions), len(known) - 1)] == positions)
+    hits = hits[np.argsort(positions[hits], kind="stable")]
+    low, high = (np.searchsorted(positions[hits], runs, side=s) for s in ("left", "right"))
+    # Backwards through the item: a match is one run longer than that of the next position in both.
+    # Only the whole matches are listed, those that can't be extended to the left.
+    matches, behind, length = [], hits[:0], np.zeros(len(positions) + 1, dtype=np.int64)
+    for i in range(len(runs) - 1, -1, -1):
+        here = hits[low[i] : high[i]]
+        grown = length[here + 1] + 1
+        length[behind] = 0
+        length[here] = grown
+        behind = here
+        whole = (here == 0) | (positions[here - 1] != runs[i - 1]) if i else np.ones(len(here), dtype=bool)
+        matches += zip((1 - least - grown[whole]).tolist(), repeat(i), here[whole].tolist())
     heapify(matches)
     marked, used = np.zeros(len(item), dtype=bool), np.zeros(len(text), dtype=bool)
     while matches and not marked.all():
@@ -95,32 +103,42 @@ def _seeded(df: DataFrame, keep=None) -> DataFrame:
 
 
 def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tiles each text with all its passages."""
     for batch in batches:
-        document, text, item, passage = batch.columns
-        coverage = []
-        for a, b in zip(passage, text):
-            words = normal_words(a.as_py())
-            coverage.append(100.0 * covered_words(words, normal_words(b.as_py())) / len(words))
-        yield pa.RecordBatch.from_arrays([document, item, pa.array(coverage, pa.float64())], names=["id", "item_id", "coverage"])
+        ids, texts, found = batch.columns
+        rows, passages = pc.list_parent_indices(found), pc.list_flatten(found)
+        coverage, last = [], None
+        for row, passage in zip(rows.to_pylist(), pc.struct_field(passages, "passage")):
+            if row != last:
+                text, last = normal_words(texts[row].as_py()), row
+            words = normal_words(passage.as_py())
+            coverage.append(100.0 * covered_words(words, text) / len(words))
+        columns = [ids.take(rows), pc.struct_field(passages, "item_id"), pa.array(coverage, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "item_id", "coverage"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(id, item_id, coverage) for each document and benchmark item it holds; coverage in percent.
 
     Null and empty texts hold nothing. Rows that share an id count as one document with several texts;
-    the best coverage counts. A null id stays null.
+    the best coverage counts. A null id stays null, that of an item too.
     """
     spark = docs.sparkSession
-    items = _seeded(benchmark.select("item_id", F.col("text").alias("passage")).where("passage is not null"))
-    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
+    items = benchmark.select("item_id", F.col("text").alias("passage")).where("passage is not null").distinct()
+    items = items.select(F.xxhash64("item_id", "passage").alias("item"), "item_id", "passage")
+    seeds = _seeded(items.select("item", "passage")).select("item", F.explode("seeds").alias("seed"))
     keep = hash_filter(seeds, "seed")
     texts = docs.select(F.col(id_col).alias("id"), "text")
-    near = _seeded(texts, keep).select("id", "text", F.explode("seeds").alias("seed"))
-    pairs = near.join(seeds, "seed").select("id", "text", "item_id").distinct()
-    passages = benchmark.select("item_id", F.col("text").alias("passage")).distinct()
+    # Stored, so that the row numbers stay the same and each text moves once however many items it may hold.
+    near = run_store(spark).write(_seeded(texts, keep).withColumn("row", F.monotonically_increasing_id()), "leaks", "near")
+    pairs = near.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "item").distinct()
+    parts = items.count() // ITEMS_AT_ONCE + 1
+    found = pairs.join(items, "item").groupBy("row", F.pmod("item", F.lit(parts)).alias("part")).agg(
+        F.collect_list(F.struct("item_id", "passage")).alias("found")
+    )
     id_type = texts.schema["id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    tiled = pairs.join(passages, "item_id").select("id", "text", "item_id", "passage").mapInArrow(
+    tiled = near.select("row", "id", "text").join(found, "row").select("id", "text", "found").mapInArrow(
         _tiled, f"id {id_type}, item_id {item_type}, coverage double"
     )
     return (
