@@ -1,8 +1,8 @@
 """Quality rules as a short-circuit cascade, in native Spark expressions.
 
 A document is dropped by the first rule that rejects it, so the order decides the cost, not the
-verdict. Each rule's time and its share of rejections are measured on a sample, and rules that reject
-most per second come first. The cascade is one CASE expression, which stops at the first match.
+verdict. Each rule's time and its rejections are measured on a sample, and rules that reject most per
+second come first. The cascade is one CASE expression, which stops at the first match.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from fuelgrid.sources.store import set_checkpoint_dir
 
 #: Rows on which costs and selectivities are measured; only the order of the rules depends on them.
 SAMPLE_ROWS = 2_000
+#: Timed runs of each rule, after one that compiles it; the fastest counts.
+TIMED_RUNS = 2
 
 _SPACE = r"[\x20\x09-\x0D]"
 #: Letters of scripts that put no spaces between words.
@@ -72,16 +74,34 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """The rules' names, those first that reject the largest share of a sample per second."""
+    """The rules' names, those first that reject most rows of a sample per second.
+
+    One task runs each rule, and the time of a rule that does nothing is taken off. Rules within a factor
+    of two of each other count as equal and stay in their given order, so noise doesn't change it.
+    """
     set_checkpoint_dir(docs.sparkSession)
     rows = docs.count()
-    sample = docs.sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=7).checkpoint()
+    sample = docs.sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=7).repartition(1).checkpoint()
+
+    def measure(rejects: Column) -> tuple[int, float]:
+        times = []
+        for _ in range(TIMED_RUNS + 1):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(rejects)).first()[0]
+            times.append(time.perf_counter() - began)
+        return rejected, min(times[1:])
+
+    _, idle = measure(F.lit(False))
     gains = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        gains[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gains[name])
+        rejected, taken = measure(rejects)
+        gains[name] = rejected / max(taken - idle, 0.001)
+    order, left = [], list(rules)
+    while left:
+        best = max(gains[name] for name in left)
+        order += [name for name in left if 2 * gains[name] >= best]
+        left = [name for name in left if 2 * gains[name] < best]
+    return order
 
 
 def passes(rules: dict[str, Column], order: list[str]) -> Column:
