@@ -132,7 +132,9 @@ def test_shards_are_even_and_whole(spark):
         loads[r.shard] += r.size
         slots.setdefault(r.shard, []).append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert max(loads.values()) < 1.03 * min(loads.values())
+    rows_of = Counter(r.shard for r in rows)
+    for even in (loads, rows_of):
+        assert max(even.values()) < 1.03 * min(even.values())
     assert sharding.shard_documents(_docs(spark, [])).count() == 0
 
 
@@ -257,3 +259,100 @@ def test_texts_without_spaces_are_no_long_words(spark):
     docs = _docs(spark, ["河川流经城市" * 30, "แม่น้ำ" * 30, "x" * 200])
     kept = docs.where(quality.passes(rules, list(rules))).collect()
     assert sorted(r.doc_id for r in kept) == [0, 1]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>Story.</p></article><section class=comments><article class=comment><p>Nice!</p></article></section>", "Story."),
+    ("<article><p>Story.</p><article class='comment'><p>Nice!</p></article></article>", "Story."),
+    ("<article><p>Story.</p><ol class='comment-list'><li>Nice!</ol><div id=cookieBanner>We use cookies</div></article>", "Story."),
+    ("<article><header><h1><a href=x>Title</a></h1><p>By the desk</p></header><p>Story.</p></article>", "Title Story."),
+    ("<article><p>wo<script>var x;</script>rd<noscript><p>Turn it on</p></noscript>s</p></article>", "words"),
+    ("<form><main><p>Story.</p><form><h3>Subscribe</h3></form></main></form>", "Story."),
+    ("<div class='has-comments'><article class='post has-comments'><p>Story.</p></article></div>", "Story."),
+])
+def test_only_the_article_itself_is_text(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_pages_of_a_table(spark):
+    """An existing text column gives way, other columns stay."""
+    pages = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (2, "<article>New", "old")], "page_id long, html string, text string")
+    assert sorted(map(tuple, main_text.extract_pages(pages).collect())) == [(1, ""), (2, ""), (2, "New")]
+    assert main_text.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_verdicts_stay_with_their_urls_when_rows_move(spark):
+    listing = spark.createDataFrame([(f"site{i}.org/a/", "block", 1) for i in range(0, 300, 3)], "entry string, verdict string, rank int")
+    urls = spark.range(3000).selectExpr("id % 1000 as n", "concat('http://www.site', id % 1000, '.org/a/b') as url", "'mine' as entry").repartition(7)
+    judged = url_filter.judge_urls(urls, listing).collect()
+    assert len(judged) == 3000 and judged[0].entry == "mine"
+    assert all((r.match and r.match.entry) == (f"site{r.n}.org/a/" if r.n < 300 and r.n % 3 == 0 else None) for r in judged)
+    assert url_filter.judge_urls(urls.limit(0), listing).count() == url_filter.judge_urls(urls, listing.limit(0)).where("match is not null").count() == 0
+
+
+def test_the_order_of_rules_holds(spark):
+    """The rule that rejects most per second comes first, those that reject nothing last."""
+    rng = random.Random(9)
+    words = ["word" + rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(500)]
+    texts = [" ".join(rng.choice(words) for _ in range(600)) + " # $" * (300 * (i % 3 == 0)) for i in range(600)]
+    rules = quality.repetition_rule() | quality.prose_rules()
+    docs = _docs(spark, texts)
+    orders = [quality.order_rules(docs, rules) for _ in range(2)]
+    assert orders[0] == orders[1] and orders[0][0] == "symbols" and sorted(orders[0]) == sorted(rules)
+    assert quality.judge_documents(_docs(spark, [])).count() == 0
+
+
+def test_records_quoted_in_a_damaged_payload_are_not_read():
+    """The first record's digest is wrong on purpose; its page quotes a whole record."""
+    quote = _record("response", "quoted")
+    damaged = b"WARC/1.1\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (b"0" * 40, len(quote), quote)
+    found = list(warc.salvage(damaged + _record("response", "next")))
+    assert [(r.problem, r.payload) for r in found] == [("wrong digest", None), (None, b"next")]
+    assert found[0].length == len(damaged)
+
+
+def test_large_pages_share_a_file_with_few_others(spark):
+    pages = spark.range(25).selectExpr("id as page_id", "'u' as url", "repeat(concat('page', id), if(id < 24, 100000, 1)) as html").coalesce(1)
+    store = run_store(spark)
+    path = store.path("warc", "large")
+    warc.write_archives(pages, path, store)
+    files = Counter(r.file for r in warc.read_archives(spark, path).collect())
+    assert sorted(files.values()) == [1, 4, 10, 10]
+
+
+def _plain_coverage(item, text, least):
+    """Greedy string tiling as it is defined: the longest match between unmarked words, again and again."""
+    item, text, covered = [*item], [*text], 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and item[i + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return covered
+        item[i : i + n], text[j : j + n] = [None] * n, [None] * n
+        covered += n
+
+
+def test_tiles_match_a_plain_version():
+    rng = random.Random(5)
+    for _ in range(300):
+        kinds = "abcdefghi"[: rng.choice([1, 2, 4, 9])]
+        item, text = ([rng.choice(kinds) for _ in range(rng.randrange(n))] for n in (16, 30))
+        got = decontamination.covered_words(*(decontamination.normal_words(" ".join(x)) for x in (item, text)))
+        assert got == _plain_coverage(item, text, decontamination.TILE_WORDS), (item, text)
+
+
+def test_leaks_with_odd_ids_and_many_items(spark, monkeypatch):
+    """Ids are repeated and missing on purpose; one document holds more items than are sent at once."""
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 3)
+    passages = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(10)]
+    items = spark.createDataFrame([*enumerate(passages), (3, passages[3]), (None, "a passage without any id")], "item_id long, text string")
+    rows = [(1, " and ".join(passages)), (1, passages[0]), (None, "x a passage without any id"), (2, "word " * 60_000)]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id or 0, -1 if r.item_id is None else r.item_id) for r in found) == [(0, -1), *((1, i) for i in range(10))]
+    assert decontamination.contaminated(_docs(spark, []), items).count() == decontamination.contaminated(_docs(spark, ["a b c d"]), items.limit(0)).count() == 0
