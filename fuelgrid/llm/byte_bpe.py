@@ -35,7 +35,7 @@ REMEMBERED_PIECES = 600_000
 #: Bytes up to which a piece shares a queue with others.
 SHORT_PIECE = 64
 #: Bytes of rows that a worker converts at once, about.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
