@@ -13,27 +13,31 @@ whole segments:
    their one-deletion neighbourhoods, where a segment pair that differs by one shingle still meets.
 2. **Families.** Sets that share an entry are joined to the smallest of them, within each batch first
    and then across batches, which gives families without forming pairs. No link leaves its family.
-3. **Verify.** Each family's sets are compared exactly. A large family is cut into cells by set size
-   and hash, each holding a bounded number of shingles; a task compares two cells and returns one row
-   per set, never the pairs.
+3. **Circles.** With many documents, chance entries chain unrelated sets into large families. Such a
+   family is cut into circles: the sets that share an entry with a given one, the smallest that holds
+   that entry. Similar sets share an entry, so they meet in a circle. If they meet in several, the first
+   one alone counts their link. A group of copies that all share entries stays whole.
+4. **Verify.** The sets of each family or circle are compared exactly. A large one is cut into cells by
+   set size and hash, each holding a bounded number of shingles; a task compares two cells and returns
+   one row per set, never the pairs.
 
 Equal sets are one node throughout, so copies cost one row per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelgrid.llm.hash_filter import hash_filter, passes
 from fuelgrid.llm.shingles import distinct, mix, shingle_set
 from fuelgrid.operators.graph import star_labels
-from fuelgrid.sources.store import run_store
+from fuelgrid.sources.store import TableStore, run_store
 
 #: Similarity threshold as a percentage: linked when 100 * intersection >= PERCENT * union.
 PERCENT = 80
@@ -140,27 +144,56 @@ def _shingled(batches: Iterator[pa.RecordBatch], keep: np.ndarray) -> Iterator[p
         )
 
 
+def _entries(batches: Iterator[pa.RecordBatch], keep: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Set key and index entries of the rows that pass the filter; columns: text, source hash."""
+    for shingled in _shingled(batches, keep):
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in shingled.column(1)]
+        keys = [index_entries(x) for x in sets]
+        owner = np.repeat(np.arange(len(keys)), [len(x) for x in keys]).astype(np.int64)
+        entries = _lists(len(keys), owner, np.concatenate([*keys, np.empty(0, np.uint64)]).astype(np.uint64).view(np.int64))
+        yield pa.RecordBatch.from_arrays([shingled.column(0), entries], names=["node", "entries"])
+
+
+def _overlaps(lists: list[np.ndarray]) -> Callable[[int], np.ndarray | None]:
+    """Tells how many values a list, given by its place, shares with each list; None if with no other.
+
+    The counts come from the posting lists of its values.
+    """
+    sizes = np.array([len(x) for x in lists])
+    tokens = np.concatenate(lists)
+    order = np.argsort(tokens, kind="stable")
+    posting = np.repeat(np.arange(len(lists)), sizes)[order]
+    new = np.append(True, tokens[order][1:] != tokens[order][:-1])[: len(tokens)]
+    starts = np.flatnonzero(new)
+    lengths = np.diff(np.append(starts, len(tokens)))
+    token_id = np.empty(len(tokens), dtype=np.int64)
+    token_id[order] = np.cumsum(new) - 1
+    at = np.append(0, np.cumsum(sizes))
+
+    def common(i: int) -> np.ndarray | None:
+        ids = token_id[at[i] : at[i + 1]]
+        ids = ids[lengths[ids] > 1]
+        if not len(ids):
+            return None
+        runs = lengths[ids]
+        where = np.repeat(starts[ids] - np.append(0, np.cumsum(runs)[:-1]), runs) + np.arange(runs.sum())
+        return np.bincount(posting[where], minlength=len(lists))
+
+    return common
+
+
 def compare(cell: pd.DataFrame) -> pd.DataFrame:
     """Labels the sets of a cell, or of two cells on sides 0 and 1, with the smallest set reachable.
 
-    The overlap of one set with all others comes from the posting lists of its shingles. n_links counts
-    documents: a set stands for its copies.
+    n_links counts documents: a set stands for its copies. Two sets that also meet in an earlier group are
+    left to that group.
     """
     cell = cell.drop_duplicates("node").reset_index(drop=True)
     sets = [np.frombuffer(x, dtype=np.uint64) for x in cell.shingles]
     sizes, copies = np.array([len(x) for x in sets]), cell.copies.to_numpy()
     side = cell.side.to_numpy()
     across = side.any()
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    tokens = np.concatenate(sets)
-    order = np.argsort(tokens, kind="stable")
-    posting = owner[order]
-    new = np.append(True, tokens[order][1:] != tokens[order][:-1])
-    starts = np.flatnonzero(new)
-    lengths = np.diff(np.append(starts, len(tokens)))
-    token_id = np.empty(len(tokens), dtype=np.int64)
-    token_id[order] = np.cumsum(new) - 1
-    at = np.append(0, np.cumsum(sizes))
+    shared, met = _overlaps(sets), _overlaps([np.asarray(x, dtype=np.int64) for x in cell.earlier])
     parent = np.arange(len(sets))
 
     def root(i: int) -> int:
@@ -171,17 +204,16 @@ def compare(cell: pd.DataFrame) -> pd.DataFrame:
 
     links = np.zeros(len(sets), dtype=np.int64)
     for i in range(len(sets)):
-        ids = token_id[at[i] : at[i + 1]]
-        ids = ids[lengths[ids] > 1]
-        if not len(ids):
+        common = shared(i)
+        if common is None:
             continue
-        runs = lengths[ids]
-        where = np.repeat(starts[ids] - np.append(0, np.cumsum(runs)[:-1]), runs) + np.arange(runs.sum())
-        common = np.bincount(posting[where], minlength=len(sets))
         linked = 100 * common >= PERCENT * (sizes[i] + sizes - common)
         linked[i] = False
         if across:
             linked &= side != side[i]
+        before = met(i) if linked.any() else None
+        if before is not None:
+            linked &= before == 0
         found = np.flatnonzero(linked)
         links[i] = copies[found].sum()
         for j in found[found > i]:
@@ -192,36 +224,79 @@ def compare(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "peer": nodes[[root(i) for i in range(len(sets))]], "n_links": links})
 
 
-def _cells(members: DataFrame) -> DataFrame:
-    """The tasks that each set takes part in: (node, copies, task, side).
+def _cost(shingles: Column) -> Column:
+    """The shingles sent to tasks for a group of sets: a large group's sets go to one task per cell."""
+    return shingles * F.greatest(F.lit(1.0), shingles / CELL_SHINGLES)
+
+
+def _circles(large: DataFrame, rows: DataFrame) -> DataFrame:
+    """(node, circle) for the members of large families, each circle named by its smallest set."""
+    keep = hash_filter(large, "source")
+    entries = rows.select("text", F.xxhash64("row_id", "text_key")).mapInArrow(
+        lambda batches: _entries(batches, keep.value), "node long, entries array<long>"
+    )
+    entry = Window.partitionBy("entry").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    shared = (
+        entries.select("node", F.explode("entries").alias("entry"))
+        .select("node", F.first("node").over(entry).alias("circle"))
+        .where("node != circle")
+    )
+    return shared.select(F.explode(F.array("node", "circle")).alias("node"), "circle").distinct()
+
+
+def _groups(members: DataFrame, rows: DataFrame, store: TableStore) -> DataFrame:
+    """The groups in which each set meets others: (node, copies, n, group, cut, earlier).
 
-    A family that fits one cell is one task, shared with other small families. A larger one is cut by
-    set size, each class reaching 25 % further than the last, so that only neighbouring classes hold
-    similar sets.
+    Small families and circles share groups; `cut` marks the large ones, which need several tasks.
+    `earlier` lists the set's groups before this one.
     """
     whole = members.groupBy("family").agg(F.sum("n").alias("family_n"))
-    total = members.agg(F.sum("n")).first()[0] or 0
-    tasks = total // CELL_SHINGLES + 1
-    sized = members.join(whole, "family").withColumn(
-        "class", F.floor(F.log(100 / PERCENT, F.col("n"))).cast("int")
+    sized = members.join(whole, "family").select("node", "copies", "n", "source", "family", "family_n")
+    large = sized.where(F.col("family_n") > CELL_SHINGLES)
+    placed = sized.select("node", "copies", "n", F.col("family").alias("circle"), F.col("family_n").alias("circle_n"))
+    if not large.isEmpty():
+        circles = store.write(_circles(large, rows).join(large.drop("source"), "node"), "join", "circles")
+        sums = circles.groupBy("family", "family_n", "circle").agg(F.sum("n").alias("circle_n"))
+        looser = sums.groupBy("family", "family_n").agg(F.sum(_cost(F.col("circle_n"))).alias("cost"))
+        looser = looser.where(F.col("cost") < _cost(F.col("family_n"))).select("family")
+        parts = circles.join(looser, "family", "left_semi").join(sums.select("circle", "circle_n"), "circle")
+        placed = placed.join(looser, F.col("circle") == F.col("family"), "left_anti").unionByName(
+            parts.select("node", "copies", "n", "circle", "circle_n")
+        )
+    tasks = (placed.agg(F.sum("n")).first()[0] or 0) // CELL_SHINGLES + 1
+    cut = F.col("circle_n") > CELL_SHINGLES
+    group = F.when(cut, F.col("circle")).otherwise(F.pmod(F.xxhash64("circle"), F.lit(tasks)))
+    every = placed.groupBy("node", "copies", "n").agg(F.collect_set(F.struct(group.alias("group"), cut.alias("cut"))).alias("groups"))
+    return every.select("node", "copies", "n", "groups", F.explode("groups").alias("own")).select(
+        "node", "copies", "n", "own.*",
+        F.filter("groups.group", lambda other: other < F.col("own.group")).alias("earlier"),
     )
-    small = sized.where(F.col("family_n") <= CELL_SHINGLES).select(
-        "node", "copies", F.struct(F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("family"), *(F.lit(-1).alias(x) for x in ("c", "p", "d", "q"))).alias("task"), F.lit(0).alias("side")
+
+
+def _cells(groups: DataFrame) -> DataFrame:
+    """The tasks that each set takes part in: (node, copies, earlier, task, side).
+
+    A large group is cut by set size, each class reaching 25 % further than the last, so that only
+    neighbouring classes hold similar sets.
+    """
+    sized = groups.withColumn("class", F.floor(F.log(100 / PERCENT, F.col("n"))).cast("int"))
+    small = sized.where("not cut").select(
+        "node", "copies", "earlier", F.struct("group", *(F.lit(-1).alias(x) for x in ("c", "p", "d", "q"))).alias("task"), F.lit(0).alias("side")
     )
-    large = sized.where(F.col("family_n") > CELL_SHINGLES)
-    parts = large.groupBy("family", "class").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("parts"))
-    near = parts.select("family", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1)))).alias("class"), F.struct(F.col("class").alias("d"), "parts").alias("near"))
-    near = near.groupBy("family", "class").agg(F.collect_list("near").alias("near"))
+    large = sized.where("cut")
+    parts = large.groupBy("group", "class").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("parts"))
+    near = parts.select("group", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1)))).alias("class"), F.struct(F.col("class").alias("d"), "parts").alias("near"))
+    near = near.groupBy("group", "class").agg(F.collect_list("near").alias("near"))
     placed = (
-        large.join(parts, ["family", "class"]).join(near, ["family", "class"])
+        large.join(parts, ["group", "class"]).join(near, ["group", "class"])
         .withColumn("p", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .select("node", "copies", "family", F.struct(F.col("class").alias("c"), "p").alias("own"), F.explode("near").alias("near"))
-        .select("node", "copies", "family", "own", F.explode(F.transform(F.sequence(F.lit(0), F.col("near.parts") - 1), lambda q: F.struct(F.col("near.d").alias("c"), q.alias("p")))).alias("other"))
+        .select("node", "copies", "earlier", "group", F.struct(F.col("class").alias("c"), "p").alias("own"), F.explode("near").alias("near"))
+        .select("node", "copies", "earlier", "group", "own", F.explode(F.transform(F.sequence(F.lit(0), F.col("near.parts") - 1), lambda q: F.struct(F.col("near.d").alias("c"), q.alias("p")))).alias("other"))
     )
     low, high = F.least("own", "other"), F.greatest("own", "other")
     return small.unionAll(placed.select(
-        "node", "copies",
-        F.struct("family", low["c"].alias("c"), low["p"].alias("p"), high["c"].alias("d"), high["p"].alias("q")).alias("task"),
+        "node", "copies", "earlier",
+        F.struct("group", low["c"].alias("c"), low["p"].alias("p"), high["c"].alias("d"), high["p"].alias("q")).alias("task"),
         F.when(F.col("own") == low, 0).otherwise(1).alias("side"),
     ))
 
@@ -257,7 +332,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda batches: _shingled(batches, keep.value), "node long, shingles binary"
     )
     compared = store.write(
-        _cells(members).hint("merge").join(shingles, "node").groupBy("task").applyInPandas(
+        _cells(_groups(members, rows, store)).hint("merge").join(shingles, "node").groupBy("task").applyInPandas(
             lambda cell: compare(cell), "node long, peer long, n_links long"
         ), "join", "compared",
     )

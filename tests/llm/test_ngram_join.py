@@ -68,6 +68,18 @@ def test_groups_match_brute_force(spark, monkeypatch, cell):
     assert got == brute_force(rows)
 
 
+def test_a_chain_of_texts_is_not_compared_as_a_whole(spark, monkeypatch):
+    """Invented texts, each like its neighbours only; a set should meet few others, however long the chain."""
+    monkeypatch.setattr(ngram_join, "CELL_SHINGLES", 500)
+    store = ngram_join.run_store(spark)
+    monkeypatch.setattr(ngram_join, "run_store", lambda _: store)
+    rows = [(i, " ".join(f"w{k}" for k in range(5 * i, 5 * i + 60))) for i in range(300)]
+    df = spark.createDataFrame([(i, t, "x", 1, None) for i, t in rows], SCHEMA)
+    got = sorted(tuple(r) for r in similar_documents(df).collect())
+    assert got == brute_force(rows)
+    assert store.read("join", "compared").count() < 15 * len(rows)
+
+
 def test_every_similar_pair_shares_an_entry():
     rng = np.random.default_rng(5)
     for n in [*range(1, 60), 100, 127, 128, 300, 1000]:
