@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.llm import byte_bpe, decontamination, ngram_join, quality, toxicity
-from fuelgrid.llm.hash_filter import without
+from fuelgrid.operators.relational import without
 from fuelgrid.sources.store import run_store
 
 

@@ -28,22 +28,3 @@ def hash_filter(keys: DataFrame, column: str) -> Broadcast:
 def passes(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be among the keys."""
     return flags[hashes.view(np.uint64) & np.uint64(BITS - 1)]
-
-
-#: Bits of the table that `without` sends to every task, as at most PLACES / 64 rows.
-PLACES = 1 << 24
-
-
-def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` is not among the keys, in native Spark; null matches nothing.
-
-    Most rows that stay are told by a bitmap of hashed keys, and aren't moved. Only possible hits are
-    shuffled, for an exact anti join.
-    """
-    place = F.xxhash64(column).bitwiseAND(PLACES - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    words = keys.select(F.shiftright(place, 6).alias("__word"), bit.alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
-    words = F.broadcast(words.checkpoint())
-    hit = (F.shiftright(place, 6) == F.col("__word")) & (F.col("__bits").bitwiseAND(bit) != 0)
-    possible = rows.join(words, hit, "left_semi").join(keys.select(column), column, "left_anti")
-    return rows.join(words, hit, "left_anti").unionByName(possible.select(rows.columns))
