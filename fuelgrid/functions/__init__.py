@@ -5,6 +5,8 @@ from fuelgrid.functions.taxid import (
     clean_tax_id,
     format_tax_id,
     tax_id_check_digits_ok,
+    tax_id_digits,
+    tax_id_number,
     tax_id_outcome,
 )
 from fuelgrid.functions.parse import (
@@ -53,6 +55,8 @@ __all__ = [
     "region_of",
     "state_code_of_name",
     "tax_id_check_digits_ok",
+    "tax_id_digits",
+    "tax_id_number",
     "tax_id_outcome",
     "trim_ws",
     "upper_trim",

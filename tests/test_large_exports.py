@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fuelgrid.plans import quality
+from fuelgrid.plans import quality, taxids
 from fuelgrid.plans.warehouse import Raw
 from fuelgrid.schemas import RAW_SCHEMAS
 from tests.builders import raw_frame
@@ -19,6 +19,11 @@ def _raw(spark) -> Raw:
     return Raw(tables={name: raw_frame(spark, name, rows.get(name, [])) for name in Raw.NAMES})
 
 
+def test_digits_of_a_tax_id_are_taken_out_once(spark):
+    plan = taxids.tax_id_quality_profile(_raw(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("regexp_replace(") <= len(taxids.TAX_ID_SOURCES)
+
+
 def test_rejected_rows_keep_their_columns_without_a_shuffle_of_the_export(spark):
     tables = quality.quarantine_tables(_raw(spark))
     products = tables["station_products"]
