@@ -5,6 +5,7 @@ from __future__ import annotations
 from fuelgrid.plans import quality, taxids
 from fuelgrid.plans.warehouse import Raw
 from fuelgrid.schemas import RAW_SCHEMAS
+from fuelgrid.sources import files
 from tests.builders import raw_frame
 
 
@@ -31,3 +32,18 @@ def test_rejected_rows_keep_their_columns_without_a_shuffle_of_the_export(spark)
     assert [(r.line_id, r.reason) for r in products.collect()] == [(1, "invalid_uf")]
     assert "Exchange" not in products._jdf.queryExecution().executedPlan().toString()
     assert tables["tank_snapshots"].count() == 1
+
+
+def test_records_of_a_file_stay_where_they_are_read_and_are_parsed_once(spark, tmp_path):
+    header = ";".join(files.STATION_CSV_TITLES)
+    (tmp_path / "stations.csv").write_text(f"{header}\n" + "".join(f"{i}{';' * 12}\n" for i in range(5)), "utf-8")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for files above the threshold
+    try:
+        read = files.read_station_csv(spark, str(tmp_path))
+        plan = read._jdf.queryExecution()
+        assert "SortMergeJoin" not in plan.executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 1 <= plan.optimizedPlan().toString().count("from_csv(") <= 3  # whole records, those with line breaks, the header
+    assert sorted((r.line_no, r.codigoisimp, r.uf) for r in read.collect()) == [(i + 1, str(i), None) for i in range(5)]
