@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from fuelgrid.plans import quality, taxids
+from pyspark.sql import functions as F
+
+from fuelgrid.operators.upsert import UpsertTable
+from fuelgrid.plans import merges, quality, taxids
 from fuelgrid.plans.warehouse import Raw
 from fuelgrid.schemas import RAW_SCHEMAS
 from fuelgrid.sources import files
@@ -47,3 +50,24 @@ def test_records_of_a_file_stay_where_they_are_read_and_are_parsed_once(spark, t
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert 1 <= plan.optimizedPlan().toString().count("from_csv(") <= 3  # whole records, those with line breaks, the header
     assert sorted((r.line_no, r.codigoisimp, r.uf) for r in read.collect()) == [(i + 1, str(i), None) for i in range(5)]
+
+
+def test_rows_of_one_snapshot_file_are_cleaned_by_many_tasks(spark, tmp_path, monkeypatch):
+    rows = [
+        {"line_id": i, "source_file": "2025/tancagem_01.csv", "data": "01/01/2025", "cnpj": "11222333000181", "uf": "SP", "tag": f"T{i}"}
+        for i in range(100)
+    ]
+    tasks, apply = [], UpsertTable.apply
+
+    def counted(table, name, cleaned):
+        tasks.append(cleaned.select(F.spark_partition_id()).distinct().count())
+        return apply(table, name, cleaned)
+
+    monkeypatch.setattr(UpsertTable, "apply", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = merges.merge_tank_files(spark, raw_frame(spark, "tank_snapshots", rows).coalesce(1), str(tmp_path / "tanks"))
+        assert merged.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 1 and tasks[0] > 2
