@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fuelgrid.operators.upsert import UpsertTable
-from fuelgrid.plans import merges, quality, taxids
+from fuelgrid.functions import clean_tax_id
+from fuelgrid.plans import extract, merges, quality, taxids
 from fuelgrid.plans.warehouse import Raw
 from fuelgrid.schemas import RAW_SCHEMAS
 from fuelgrid.sources import files
@@ -28,6 +29,24 @@ def test_digits_of_a_tax_id_are_taken_out_once(spark):
     assert 1 <= plan.count("regexp_replace(") <= len(taxids.TAX_ID_SOURCES)
 
 
+def test_digits_of_a_cleaned_tax_id_are_taken_out_once(spark):
+    cases = {
+        "11.222.333/0001-81": "11222333000181", "191": "00000000000191", "a1\nb2": "00000000000012", "1" * 13: "0" + "1" * 13,
+        "1" * 14: None, "11.111.111/1111-11": None, "1" * 15: None, "0": None, "00-00": None, "none": None, "4.35e+13": None, "1.#IND": None,
+    }
+    cleaned = spark.createDataFrame([(raw,) for raw in cases], "raw string").select("raw", clean_tax_id(F.col("raw")).alias("cnpj"))
+    assert {r.raw: r.cnpj for r in cleaned.collect()} == cases
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") <= 1
+
+
+def test_labels_of_superseded_tank_rows_are_not_cleaned(spark):
+    tanks = _raw(spark).tank_snapshots.repartition(2)
+    plan = extract.clean_tanks(tanks)._jdf.queryExecution().optimizedPlan().toString()
+    picked, read = plan.split("Window [", 1)
+    assert "translate(" in picked and "translate(" not in read
+    assert [(r.tag, r.line_id) for r in extract.clean_tanks(tanks).collect()] == [("T1", 2)]
+
+
 def test_rejected_rows_keep_their_columns_without_a_shuffle_of_the_export(spark):
     tables = quality.quarantine_tables(_raw(spark))
     products = tables["station_products"]
